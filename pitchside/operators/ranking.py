@@ -1,0 +1,42 @@
+"""Ranks and percent ranks within large groups, computed from value histograms.
+
+A window ``percent_rank`` over a group sorts the whole group in one task.
+Groups such as a season-gameweek-position cohort grow with the number of
+players, so instead rows are counted per (group, value) with a partial
+aggregate, the small histogram is ranked, and the rank is joined back on
+(group, value).  The result equals ``percent_rank`` over the value in
+descending order: ties share the lowest rank and the best value gets 0.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def descending_rank_table(df: DataFrame, group_cols: list[str], value_col: str, out_col: str) -> DataFrame:
+    """One row per (group, distinct value) with the value's descending percent rank.
+
+    percent rank = (rows with a strictly greater value) / (group rows - 1), 0 for a group of one.
+    """
+    hist = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_rows"))
+    by_value = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc())
+    whole = Window.partitionBy(*group_cols)
+    greater = F.coalesce(
+        F.sum("_rows").over(by_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    n = F.sum("_rows").over(whole)
+    return hist.select(
+        *group_cols,
+        value_col,
+        F.when(n > 1, greater / (n - 1)).otherwise(F.lit(0.0)).alias(out_col),
+    )
+
+
+def with_descending_percent_rank(df: DataFrame, group_cols: list[str], value_col: str, out_col: str) -> DataFrame:
+    """Attach the descending percent rank of ``value_col`` within each group.
+
+    Rows with a NULL group key or value get a NULL rank.
+    """
+    ranks = descending_rank_table(df, group_cols, value_col, out_col)
+    return df.join(ranks, on=[*group_cols, value_col], how="left")
