@@ -94,10 +94,15 @@ BENCHMARK_COLUMNS = [
 
 
 def with_position_benchmarks(apps: DataFrame, minutes: bool = True) -> DataFrame:
-    """Appearances joined to their cohort's points (and minutes) benchmarks."""
-    out = apps.join(points_benchmarks(apps), on=[*COHORT, "total_points"], how="inner")
+    """Appearances joined to their cohort's points (and minutes) benchmarks.
+
+    Every appearance has exactly one row in each histogram, which is built from
+    the same appearances, so a left join returns the same rows as an inner one
+    while fixing the small histogram as the side to broadcast.
+    """
+    out = apps.join(points_benchmarks(apps), on=[*COHORT, "total_points"], how="left")
     if minutes:
-        out = out.join(minutes_benchmarks(apps), on=[*COHORT, "minutes"], how="inner")
+        out = out.join(minutes_benchmarks(apps), on=[*COHORT, "minutes"], how="left")
     return out
 
 

@@ -23,13 +23,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.dedup import keep_first
 from pitchside.plans.quality import load_summary
 from pitchside.session import storage_root
-from pitchside.sources.tables import read_feed_lines
+from pitchside.operators.joins import broadcast_if_small
+from pitchside.sources.tables import read_feed_lines, spread
 
 log = logging.getLogger(__name__)
 
@@ -169,7 +169,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     data = lines.filter(F.col("line_no") > 1).select(
         "file_path", "line_no", "line", split_fields("line").alias("fields")
     )
-    return data.join(headers(lines), on="file_path", how="inner").select(
+    return data.join(broadcast_if_small(headers(lines)), on="file_path", how="inner").select(
         "*",
         F.size("header").alias("header_fields"),
         F.greatest(F.size("fields"), F.lit(1)).alias("line_fields"),
@@ -189,50 +189,67 @@ def bad_feed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def field_value(name: str) -> Column:
-    """The raw text of the named field of a parsed line (NULL when absent or empty)."""
-    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    return unquote(F.get(F.col("fields"), pos - 1))
+def file_layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Per file: kind, stamps and the 1-based position of each wanted column in its header (0 if absent).
+
+    Positions are looked up once per file rather than once per line.
+    """
+    layout = headers(lines).select(
+        "file_path",
+        F.size("header").alias("header_fields"),
+        *[F.array_position(F.col("header"), F.lit(c)).cast("int").alias(f"_pos_{i}") for i, c in enumerate(columns)],
+    )
+    return layout.join(file_catalog(lines), on="file_path", how="inner")
 
 
 def typed_rows(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Kept data lines as typed rows stamped with league, season, kind and file gameweek."""
-    catalog = file_catalog(lines)
-    parsed = parsed_lines(lines).filter(F.col("line_fields") <= F.col("header_fields"))
-    rows = parsed.join(catalog, on="file_path", how="inner").filter(F.col("kind") != "other")
+    # Unquoting the whole array once keeps each column's expression small, so the
+    # generated code for a wide feed stays compact.
+    data = spread(lines.filter(F.col("line_no") > 1)).select(
+        "file_path", F.transform(split_fields("line"), unquote).alias("fields")
+    )
+    rows = (
+        data.join(broadcast_if_small(file_layouts(lines, columns)), on="file_path", how="inner")
+        .filter(F.col("kind") != "other")
+        .filter(F.greatest(F.size("fields"), F.lit(1)) <= F.col("header_fields"))
+    )
     out = []
-    for c in columns:
-        value = field_value(c).try_cast(FEED_TYPES.get(c, "string"))
+    for i, c in enumerate(columns):
+        raw = F.get(F.col("fields"), F.col(f"_pos_{i}") - 1)
+        value = raw.try_cast(FEED_TYPES.get(c, "string"))
         if c == "GW":
             value = F.when(F.col("kind") == "gameweek", F.col("file_gw")).otherwise(value)
         out.append(value.alias(c))
     return rows.select(*out, "season", "league", "kind", "file_gw", "file_path")
 
 
-def reconstruct_seasons(rows: DataFrame) -> DataFrame:
+def reconstruct_seasons(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rebuild each league-season folder from its merged file and gameweek files.
 
     A folder with only a merged file is taken whole.  A folder with gameweek
     files takes the merged rows plus the gameweek files whose number is absent
     from the merged GW values, then keeps the first row per (name, GW):
-    merged rows first, then kickoff time, fixture and element.
+    merged rows first, then kickoff time, fixture and element, NULLs last.
+
+    Both steps are windows: one over (league, season, GW) and one over
+    (league, season, GW, name).  The second's keys contain the first's, so
+    the rows are parsed once and shuffled once.
     """
     folder = ["league", "season"]
-    kinds = rows.groupBy(*folder).agg(F.max((F.col("kind") == "gameweek").cast("int")).alias("_has_gw"))
-    merged_gws = (
-        rows.filter((F.col("kind") == "merged") & F.col("GW").isNotNull())
-        .select(*folder, F.col("GW").alias("file_gw"))
-        .distinct()
-    )
-    merged = rows.filter(F.col("kind") == "merged")
-    missing = rows.filter(F.col("kind") == "gameweek").join(merged_gws, on=[*folder, "file_gw"], how="left_anti")
-    combined = merged.unionByName(missing).join(kinds, on=folder, how="inner")
-    whole = combined.filter(F.col("_has_gw") == 0)
-    to_dedup = combined.filter(F.col("_has_gw") == 1)
-    order = [(F.col("kind") != "merged"), "kickoff_time", "fixture", "element"]
-    order = [o for o in order if not isinstance(o, str) or o in rows.columns]
-    first = keep_first(to_dedup, keys=[*folder, "name", "GW"], order=order)
-    return whole.unionByName(first).drop("_has_gw")
+    # One row per folder that holds gameweek files, even header-only ones.
+    gw_folders = catalog.filter(F.col("kind") == "gameweek").select(*folder).distinct()
+    gw_folders = gw_folders.withColumn("_has_gw", F.lit(True))
+    by_gameweek = Window.partitionBy(*folder, "GW")
+    merged_here = F.max((F.col("kind") == "merged").cast("int")).over(by_gameweek)
+    ties = [c for c in rows.columns if c not in ("kind",)]
+    order = [(F.col("kind") != "merged").asc()] + [F.col(c).asc_nulls_last() for c in ("kickoff_time", "fixture", "element") if c in rows.columns]
+    order += [F.col(c).asc_nulls_last() for c in ties]
+    first = F.row_number().over(Window.partitionBy(*folder, "GW", "name").orderBy(*order))
+    flagged = rows.join(gw_folders, on=folder, how="left").select("*", merged_here.alias("_merged_here"))
+    kept = flagged.filter((F.col("kind") == "merged") | (F.col("_merged_here") == 0))
+    ranked = kept.select("*", first.alias("_rank"))
+    return ranked.filter(F.col("_has_gw").isNull() | (F.col("_rank") == 1)).drop("_has_gw", "_merged_here", "_rank")
 
 
 def missing_gameweeks(lines: DataFrame) -> DataFrame:
@@ -255,7 +272,7 @@ def missing_gameweeks(lines: DataFrame) -> DataFrame:
 def load_history(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The loaded gameweek table: kept columns, then season and league."""
     cols = columns or kept_columns(lines)
-    rebuilt = reconstruct_seasons(typed_rows(lines, cols))
+    rebuilt = reconstruct_seasons(typed_rows(lines, cols), file_catalog(lines))
     return rebuilt.select(*cols, "season", "league")
 
 

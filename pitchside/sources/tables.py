@@ -28,6 +28,18 @@ def read_feed_lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "feed_lines")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than task slots before CPU-heavy work.
+
+    A large input already arrives in many partitions and is left alone; only a
+    thin scan (say, one big row group) pays for the round-robin shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def write_raw_table(df: DataFrame, path: str, partitions: int | None = None) -> None:
     """Replace the stored raw table in full.
 
