@@ -24,8 +24,15 @@ REQUIRED_KEYS = ["name", "position", "team", "GW", "season"]
 
 
 def require_keys(raw: DataFrame) -> DataFrame:
-    """Keep rows whose name, position, team, gameweek and season are all present."""
-    return raw.dropna(subset=REQUIRED_KEYS)
+    """Keep rows whose name, position, team, gameweek and season are all present.
+
+    Written as a conjunction of IS NOT NULL tests, which the Parquet scan takes
+    as pushed filters (``dropna`` compiles to an expression it cannot push).
+    """
+    cond = F.col(REQUIRED_KEYS[0]).isNotNull()
+    for key in REQUIRED_KEYS[1:]:
+        cond = cond & F.col(key).isNotNull()
+    return raw.filter(cond)
 
 
 def stage_gameweeks(raw: DataFrame) -> DataFrame:
