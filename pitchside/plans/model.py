@@ -41,9 +41,6 @@ FOREST_PARAMS = dict(
     featureSubsetStrategy="all",
     seed=42,
     maxBins=64,
-    # Split statistics buffered per task; bounded so that many concurrent
-    # tasks fit in executor memory at the cost of more passes over the rows.
-    maxMemoryInMB=64,
 )
 PREDICTION = "prediction"
 EVALUATED_SPLITS = ["validation", "test"]
@@ -171,6 +168,27 @@ def deterministic_order(df: DataFrame, partitions: int | None = None) -> DataFra
     return df.repartition(n, *MODEL_IDS).sortWithinPartitions(*df.columns)
 
 
+def _megabytes(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text) / (1024 * 1024))
+
+
+def split_memory_mb(spark: SparkSession) -> int:
+    """Memory for a tree level's split statistics per task: a quarter of the heap per core, 32 to 256 MB.
+
+    More memory lets one pass over the rows grow more nodes; too much per
+    task exhausts the heap when every core trains at once.
+    """
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
+    cores = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    return max(32, min(256, _megabytes(heap) // max(cores, 1) // 4))
+
+
 def forest_pipeline(features: list[str] = MODEL_FEATURES, **params) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(labelCol=LABEL, featuresCol="features", predictionCol=PREDICTION,
@@ -180,8 +198,13 @@ def forest_pipeline(features: list[str] = MODEL_FEATURES, **params) -> Pipeline:
 
 def train_forest(imputed: DataFrame, **params) -> PipelineModel:
     """Fit the forest on the training seasons only; validation rows are never used to tune."""
+    spark = imputed.sparkSession
     train = season_split(imputed).filter(F.col("split") == "train").drop("split")
-    train = deterministic_order(train.withColumn(LABEL, F.col(LABEL).cast("double")))
+    # One partition per task slot: every pass over the rows shuffles split
+    # statistics once per partition, so more partitions than slots only add work.
+    slots = spark.sparkContext.defaultParallelism
+    train = deterministic_order(train.withColumn(LABEL, F.col(LABEL).cast("double")), partitions=slots)
+    params = {"maxMemoryInMB": split_memory_mb(spark), **params}
     return forest_pipeline(**params).fit(train)
 
 

@@ -102,22 +102,27 @@ def field_count(line: str | Column) -> Column:
     return F.greatest(F.size(split_fields(line)), F.lit(1))
 
 
-def file_catalog(lines: DataFrame) -> DataFrame:
-    """One row per file: league, season, kind ('merged', 'gameweek' or 'other') and gameweek number."""
-    files = lines.select("file_path").distinct()
+def with_file_info(df: DataFrame) -> DataFrame:
+    """Add league, season, kind ('merged', 'gameweek' or 'other') and gameweek number from ``file_path``."""
     parts = F.split("file_path", "/")
     name = F.element_at(parts, -1)
     gw = F.regexp_extract(name, GAMEWEEK_FILE, 1)
-    is_gw = (gw != "") & gw.cast("int").between(1, MAX_GAMEWEEK)
-    return files.select(
-        "file_path",
+    number = gw.try_cast("bigint")
+    is_gw = F.coalesce(number.between(1, MAX_GAMEWEEK), F.lit(False))
+    return df.select(
+        "*",
         F.element_at(parts, 1).alias("league"),
         F.element_at(parts, 2).alias("season"),
         F.when(name == MERGED_FILE, "merged").when(is_gw, "gameweek").otherwise("other").alias("kind"),
-        F.when(is_gw, gw.cast("bigint")).alias("file_gw"),
+        F.when(is_gw, number).alias("file_gw"),
     )
 
 
+def file_catalog(lines: DataFrame) -> DataFrame:
+    """One row per file: league, season, kind and gameweek number."""
+    return with_file_info(lines.select("file_path").distinct())
+
+
 def discover_gameweeks(lines: DataFrame) -> DataFrame:
     """Single-gameweek files per league and season, even those holding only a header."""
     return (
@@ -157,8 +162,30 @@ def common_columns(lines: DataFrame) -> DataFrame:
 
 
 def kept_columns(lines: DataFrame) -> list[str]:
-    """Names of the columns present in every file, in load order."""
-    kept = {r[0] for r in common_columns(lines).filter("kept").select("column_name").collect()}
+    """Names of the columns present in every file, in load order.
+
+    One small job: the distinct header variants with their file counts, plus
+    the total number of files, are collected; headers are few.
+    """
+    variants = (
+        with_file_info(headers(lines))
+        .groupBy("header", "kind")
+        .agg(F.count(F.lit(1)).alias("files"))
+        .select("header", "kind", "files")
+    )
+    total = lines.agg(F.count_distinct("file_path").alias("files")).select(
+        F.lit(None).cast("array<string>").alias("header"), F.lit(None).cast("string").alias("kind"), "files"
+    )
+    rows = variants.unionByName(total).collect()
+    total_files = sum(r["files"] for r in rows if r["header"] is None)
+    present: dict[str, int] = {}
+    for r in rows:
+        if r["header"] is None:
+            continue
+        names = {c for c in r["header"] if c is not None} | ({"GW"} if r["kind"] == "gameweek" else set())
+        for c in names:
+            present[c] = present.get(c, 0) + r["files"]
+    kept = {c for c, n in present.items() if n == total_files}
     known = [c for c in FEED_TYPES if c in kept and c != "GW"]
     extra = sorted(c for c in kept if c not in FEED_TYPES)
     return known + extra + (["GW"] if "GW" in kept else [])
@@ -194,12 +221,15 @@ def file_layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
 
     Positions are looked up once per file rather than once per line.
     """
-    layout = headers(lines).select(
+    return with_file_info(headers(lines)).select(
         "file_path",
+        "league",
+        "season",
+        "kind",
+        "file_gw",
         F.size("header").alias("header_fields"),
         *[F.array_position(F.col("header"), F.lit(c)).cast("int").alias(f"_pos_{i}") for i, c in enumerate(columns)],
     )
-    return layout.join(file_catalog(lines), on="file_path", how="inner")
 
 
 def typed_rows(lines: DataFrame, columns: list[str]) -> DataFrame:

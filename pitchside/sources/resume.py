@@ -16,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.operators.joins import broadcast_if_small
 from pitchside.session import storage_root
 from pitchside.sources.feed import (
-    file_catalog,
     kept_columns,
     load_history,
     read_loaded_table,
+    with_file_info,
     write_loaded_table,
 )
 from pitchside.sources.tables import read_feed_lines
@@ -31,8 +32,7 @@ FOLDER = ["league", "season"]
 
 def folder_fingerprints(lines: DataFrame) -> DataFrame:
     """Per league-season folder: a fingerprint that changes whenever any of its lines does."""
-    stamped = lines.join(file_catalog(lines).select("file_path", *FOLDER), on="file_path")
-    return stamped.groupBy(*FOLDER).agg(
+    return with_file_info(lines).groupBy(*FOLDER).agg(
         F.concat_ws(
             ":",
             F.count(F.lit(1)).cast("string"),
@@ -83,10 +83,8 @@ def resumable_load(
         if max_runs is not None and run >= max_runs:
             break
         keys = spark.createDataFrame([(r["league"], r["season"]) for r in chunk], "league string, season string")
-        chunk_lines = lines.join(
-            file_catalog(lines).join(keys, on=FOLDER, how="left_semi").select("file_path"),
-            on="file_path",
-            how="left_semi",
+        chunk_lines = with_file_info(lines).join(broadcast_if_small(keys), on=FOLDER, how="left_semi").select(
+            *lines.columns
         )
         full_replace = schema_changed and run == 0
         write_loaded_table(load_history(chunk_lines, columns), out, dynamic=not full_replace)
