@@ -35,6 +35,7 @@ def write_mart(df: DataFrame, path: str) -> None:
 
 def build_marts(spark: SparkSession, raw: DataFrame, out: str, grain: str = "appearance") -> DataFrame:
     """Publish views and marts under ``out``; return one row per published object."""
+    storage_root(spark)  # checkpoint() needs the session's checkpoint folder
     staged = stage_gameweeks(raw).checkpoint(eager=True)
     views = {
         "stg_player_gameweeks": staged,

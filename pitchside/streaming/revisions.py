@@ -45,6 +45,7 @@ def stream_revisions(
     revisions = read_stream(spark, source, schema, files_per_batch)
     winners = revisions.groupBy(*KEY).agg(F.max_by(F.struct(*PAYLOAD), priority()).alias("_w")).select(*KEY, "_w.*")
     raw = spark.read.schema(RAW_SCHEMA).parquet(base)
+    storage_root(spark)  # checkpoint() in each batch needs the session's checkpoint folder
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, log_path, batch_id)
@@ -84,6 +85,5 @@ def run_streaming_revision_upsert(spark: SparkSession, tables: str) -> DataFrame
     source = f"{root}/point_revisions.parquet"
     folder = stream_folder(spark, "revision_upsert", source)
     base = f"{folder}/base"
-    storage_root(spark)
     write_raw_table(spark.read.parquet(f"{root}/player_gameweeks.parquet").select(*RAW_COLUMNS), base)
     return stream_revisions(spark, base, source, folder)
