@@ -8,6 +8,7 @@ distributed random forest.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -260,13 +261,26 @@ def training_rows(spark: SparkSession, tables: str) -> DataFrame:
     return training_set(feature_table_by_appearance(stage_gameweeks(read_raw(spark, tables))))
 
 
+def stored_training_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Training rows written once as a Parquet table in the shared storage folder.
+
+    Imputation reads the rows once for the medians and again to fill them,
+    and metrics or training read them again; storing them computes the
+    feature pipeline once, cuts the lineage and survives the loss of an executor.
+    """
+    tag = hashlib.sha1(tables.encode()).hexdigest()[:12]
+    path = f"{storage_root(spark)}/training_rows/{tag}"
+    training_rows(spark, tables).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def model_path(spark: SparkSession) -> str:
     return f"{storage_root(spark)}/models/next_points_forest"
 
 
 def fitted_forest(spark: SparkSession, tables: str, refit: bool = False) -> tuple[PipelineModel, DataFrame]:
     """The stored forest for ``tables`` (trained and saved when absent) and the imputed rows."""
-    imputed = impute_medians(training_rows(spark, tables))
+    imputed = impute_medians(stored_training_rows(spark, tables))
     path = model_path(spark)
     marker = f"{path}-source"
     if not refit:
@@ -288,11 +302,11 @@ def run_training_set(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_impute_medians(spark: SparkSession, tables: str) -> DataFrame:
-    return impute_medians(training_rows(spark, tables))
+    return impute_medians(stored_training_rows(spark, tables))
 
 
 def run_approx_median_impute(spark: SparkSession, tables: str) -> DataFrame:
-    imputed = impute_medians(training_rows(spark, tables), approximate=True)
+    imputed = impute_medians(stored_training_rows(spark, tables), approximate=True)
     return imputed.select(*MODEL_IDS, LABEL, "avg_points_5gw", "consistency_score", "player_value")
 
 
@@ -301,11 +315,11 @@ def run_season_split_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_form_baseline_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    return form_baseline_metrics(impute_medians(training_rows(spark, tables)))
+    return form_baseline_metrics(impute_medians(stored_training_rows(spark, tables)))
 
 
 def run_approx_big_haul_recall(spark: SparkSession, tables: str) -> DataFrame:
-    metrics = form_baseline_metrics(impute_medians(training_rows(spark, tables)), approximate=True)
+    metrics = form_baseline_metrics(impute_medians(stored_training_rows(spark, tables)), approximate=True)
     return metrics.select("split", "cutoff", "big_haul_recall")
 
 
