@@ -127,6 +127,33 @@ def feature_table(staged: DataFrame, grain: str = "appearance") -> DataFrame:
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def feature_row_multiplicity(staged: DataFrame) -> DataFrame:
+    """Per player, season and gameweek: labelled appearances against rows of the historical layout.
+
+    The historical layout joins on (player, season, gameweek), so a double
+    gameweek or namesakes multiply its rows; ``extra_rows`` sizes that
+    duplication before the table is used for training.
+    """
+    keys = ["player_name", "season", "gameweek"]
+    by_appearance = feature_table_by_appearance(staged).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("appearance_rows")
+    )
+    by_gameweek = feature_table_by_gameweek(staged).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("gameweek_layout_rows")
+    )
+    both = by_gameweek.join(by_appearance, on=keys, how="full")
+    return both.select(
+        *keys,
+        F.coalesce("appearance_rows", F.lit(0)).alias("appearance_rows"),
+        F.coalesce("gameweek_layout_rows", F.lit(0)).alias("gameweek_layout_rows"),
+        (F.coalesce("gameweek_layout_rows", F.lit(0)) - F.coalesce("appearance_rows", F.lit(0))).alias("extra_rows"),
+    )
+
+
+def run_feature_row_multiplicity(spark: SparkSession, tables: str) -> DataFrame:
+    return feature_row_multiplicity(stage_gameweeks(read_raw(spark, tables)))
+
+
 def run_feature_table_by_appearance(spark: SparkSession, tables: str) -> DataFrame:
     return feature_table_by_appearance(stage_gameweeks(read_raw(spark, tables)))
 

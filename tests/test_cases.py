@@ -111,6 +111,8 @@ def test_double_gameweek_grains(spark):
     by_gw = features.feature_table(staged, grain="gameweek").filter("gameweek = 4").count()
     by_app = features.feature_table(staged, grain="appearance").filter("gameweek = 4").count()
     assert (by_gw, by_app) == (16, 2)
+    counts = features.feature_row_multiplicity(staged).filter("gameweek = 4").first()
+    assert (counts["appearance_rows"], counts["gameweek_layout_rows"], counts["extra_rows"]) == (2, 16, 14)
 
 
 def test_namesakes_share_history_and_team_change_splits_summary(spark):
