@@ -12,10 +12,12 @@ form; it equals the batch form table over the same rows.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,6 +27,10 @@ from pitchside.plans.staging import appearances, stage_gameweeks
 from pitchside.schema import RAW_SCHEMA
 from pitchside.streaming.common import read_batches, read_stream, run_until_caught_up, stream_folder, write_batch
 
+# The per-group function and its helpers travel with each task by value, so
+# Python workers need numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HISTORY_COLUMNS = list(dict.fromkeys([*PLAYER_ORDER, "player_id", "fixture_id"]))
 FORM_SCHEMA = (
     "player_name string, season string, gameweek bigint, player_id bigint, fixture_id bigint, "
@@ -78,7 +84,8 @@ def update_form(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     """Merge new rows into the stored history and emit the recomputed form of all of it."""
     stored = json.loads(state.get[0]) if state.exists else []
     new = pd.concat(list(batches), ignore_index=True)[HISTORY_COLUMNS]
-    history = pd.concat([pd.DataFrame(stored, columns=HISTORY_COLUMNS), new], ignore_index=True)
+    frames = [pd.DataFrame(stored, columns=HISTORY_COLUMNS)] if stored else []
+    history = pd.concat([*frames, new], ignore_index=True)
     history = ordered(history.astype(object).where(history.notna(), None))
     state.update((json.dumps(history[HISTORY_COLUMNS].to_dict("records"), default=_plain),))
     form = history_form(history)
