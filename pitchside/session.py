@@ -38,17 +38,19 @@ def storage_root(spark: SparkSession) -> str:
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
     When the session names none (a local run), a fresh folder is created and
-    set as the session's checkpoint folder, so later calls agree.
+    set as the session's checkpoint folder, so later calls agree.  Either way
+    the context's checkpoint folder is set, so ``checkpoint()`` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="pitchside-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
