@@ -146,3 +146,13 @@ def test_quoted_fields_and_padding(spark):
     assert out["Five"]["GW"] == 5 and out["Five"]["team"] == "C"
     bad = {r["line_no"]: r["action"] for r in feed.bad_feed_lines(lines).collect()}
     assert bad == {3: "padded", 4: "dropped"}
+
+
+def test_csv_tree_reads_back_as_the_line_table(spark, tiny, tmp_path):
+    lines = pd.read_parquet(os.path.join(tiny, "feed_lines.parquet"))
+    for path, group in lines.groupby("file_path"):
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("\n".join(group.sort_values("line_no")["line"]) + "\n", encoding="utf-8")
+    back = feed.read_csv_tree(spark, str(tmp_path)).toPandas()
+    assert_frames_match(back, lines[["file_path", "line_no", "line"]])
