@@ -140,3 +140,12 @@ def test_price_fill_and_value_per_point(spark):
     feat = {r["player_name"]: r for r in features.feature_table(staging.stage_gameweeks(raw_rows(spark, history))).collect()}
     assert feat["NoPrice"]["player_value"] == 5.0 and feat["NoPrice"]["value_per_point"] is None
     assert feat["Zero"]["value_per_point"] == 999.0
+
+
+def test_opponent_id_list_is_numeric_and_distinct(spark):
+    from pitchside.plans import opponents
+
+    rows = [{"fixture": i, "opponent_team": o} for i, o in enumerate([10, 2, 1, 2, None])]
+    out = opponents.opponents_faced(raw_rows(spark, rows)).first()
+    assert out["opponent_ids"] == "1, 2, 10"
+    assert (out["unique_opponents_faced"], out["lowest_opponent_id"], out["highest_opponent_id"]) == (3, 1, 10)
