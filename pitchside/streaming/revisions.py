@@ -3,9 +3,9 @@
 State: a streaming ``max_by`` aggregate keeps the winning revision of each
 (element, fixture).  Because the winner is a maximum, repeated and late
 messages cannot displace a newer revision.  Each micro-batch stores the
-winners it changed, then rebuilds the corrected rows of the seasons those
-keys touch from the uncorrected base table and all winners so far, and
-replaces those season partitions of the corrected table.  Rebuilding from the
+winners it changed, then rebuilds the corrected rows of the league-seasons
+those keys touch from the uncorrected base table and all winners so far, and
+replaces those (season, league) partitions of the corrected table.  Rebuilding from the
 base keeps the result equal to a single batch merge whatever the order and
 number of restarts.
 """
@@ -21,6 +21,7 @@ from pitchside.session import storage_root
 from pitchside.sources.tables import write_raw_table
 from pitchside.streaming.common import read_batches, read_stream, run_until_caught_up, stream_folder, write_batch
 
+FOLDER = ["season", "league"]
 PAYLOAD = ["op", *REVISED, "revision_id", "revision", "revised_at", "received_at"]
 
 
@@ -51,14 +52,14 @@ def stream_revisions(
         write_batch(batch, log_path, batch_id)
         current = all_winners(spark.read.parquet(log_path))
         changed = batch.select(*KEY).distinct()
-        seasons = raw.join(changed, on=KEY, how="left_semi").select("season").distinct()
-        rows = raw.join(seasons, on="season", how="left_semi")
+        touched = raw.join(changed, on=KEY, how="left_semi").select(*FOLDER).distinct()
+        rows = raw.join(touched, on=FOLDER, how="left_semi")
         corrected = apply_winners(rows, current).select(*RAW_COLUMNS).checkpoint(eager=True)
         (
-            corrected.sortWithinPartitions("season", "GW", "team", "name")
+            corrected.sortWithinPartitions("season", "league", "GW", "team", "name")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("season")
+            .partitionBy(*FOLDER)
             .parquet(table)
         )
 
@@ -71,11 +72,11 @@ def stream_revisions(
     )
     run_until_caught_up(query)
     stored = read_batches(spark, table, RAW_SCHEMA)
-    # Seasons no revision touched are read from the base table unchanged.
+    # League-seasons no revision touched are read from the base table unchanged.
     if stored is None:
         return raw.select(*RAW_COLUMNS)
-    done = stored.select("season").distinct()
-    untouched = raw.join(done, on="season", how="left_anti")
+    done = stored.select(*FOLDER).distinct()
+    untouched = raw.join(done, on=FOLDER, how="left_anti")
     return untouched.select(*RAW_COLUMNS).unionByName(stored.select(*RAW_COLUMNS))
 
 
