@@ -14,6 +14,7 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -288,7 +289,7 @@ def fitted_forest(spark: SparkSession, tables: str, refit: bool = False) -> tupl
             source = spark.read.text(marker).first()
             if source is not None and source[0] == tables:
                 return load_model(path), imputed
-        except Exception:
+        except AnalysisException:
             pass
     model = train_forest(imputed)
     save_model(model, path)

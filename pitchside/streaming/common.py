@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,5 +70,5 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
