@@ -97,11 +97,6 @@ def unquote(field: Column) -> Column:
     return F.when(value == "", F.lit(None)).otherwise(value)
 
 
-def field_count(line: str | Column) -> Column:
-    """Number of fields in a line; a blank line has one (empty) field."""
-    return F.greatest(F.size(split_fields(line)), F.lit(1))
-
-
 def read_csv_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read ``<root>/<league>/<season>/gws/*.csv`` as a table of lines.
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitchside.schema import RAW_COLUMNS
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -57,15 +55,3 @@ def write_raw_table(df: DataFrame, path: str, partitions: int | None = None) ->
         .partitionBy("season")
         .parquet(path)
     )
-
-
-def read_stored_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored raw table back with the columns in their original order."""
-    df = spark.read.parquet(path)
-    cols = [c for c in RAW_COLUMNS if c in df.columns] + [c for c in df.columns if c not in RAW_COLUMNS]
-    return df.select(*cols)
-
-
-def with_season_partition(df: DataFrame) -> DataFrame:
-    """Stored season folders come back as strings; keep them as such."""
-    return df.withColumn("season", F.col("season").cast("string"))

@@ -149,3 +149,11 @@ def test_opponent_id_list_is_numeric_and_distinct(spark):
     out = opponents.opponents_faced(raw_rows(spark, rows)).first()
     assert out["opponent_ids"] == "1, 2, 10"
     assert (out["unique_opponents_faced"], out["lowest_opponent_id"], out["highest_opponent_id"]) == (3, 1, 10)
+
+
+def test_abbreviate(spark):
+    from pitchside.functions.columns import abbreviate
+
+    df = spark.createDataFrame([("x" * 50,), ("y" * 51,), (None,)], "t string")
+    out = [r[0] for r in df.select(abbreviate("t")).collect()]
+    assert out == ["x" * 50, "y" * 50 + "...", None]
