@@ -33,12 +33,14 @@ def map_texts(
     columns: str,
     make: Callable[[], Callable[[list[bytes | None]], list[list]]],
     keep: tuple[str, ...] = ("doc_id",),
+    given: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per document: the ``keep`` columns and what a function computes from the texts.
 
     ``make`` runs once in each task and returns the function, so that compiled
     patterns, models and caches are made once.  The function takes some texts
-    as UTF-8 bytes (None for a null text) and returns one list per column.
+    as UTF-8 bytes (None for a null text), their values of the ``given``
+    columns, and returns one list per column.
     """
     kept = docs.select(*keep)
     added = StructType.fromDDL(columns)
@@ -53,11 +55,12 @@ def map_texts(
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                made = score(part.column(len(keep)).to_pylist())
+                made = score(*(column.to_pylist() for column in part.columns[len(keep):]))
                 arrays = [pa.array(v, t) for v, t in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *arrays], names=names)
 
-    return docs.select(*keep, F.col("text").cast("binary").alias("_text")).mapInArrow(run, schema)
+    texts = docs.select(*keep, F.col("text").cast("binary").alias("_text"), *[F.col(c).alias(f"_{c}") for c in given])
+    return texts.mapInArrow(run, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
