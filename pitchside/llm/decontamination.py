@@ -124,7 +124,7 @@ def _slots(window_words: int) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; all columns stay."""
     leaked = find_leaks(docs, benchmark).select(F.col("text_key").alias("_key")).distinct()
-    return docs.join(leaked, F.xxhash64(docs["text"]) == F.col("_key"), "left_anti")
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["_key"], "left_anti")
 
 
 def run_decontamination(spark: SparkSession, tables: str) -> DataFrame:

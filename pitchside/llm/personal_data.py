@@ -194,15 +194,20 @@ def mask(text: str) -> str:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """The documents with personal data masked in ``text``; null texts stay null, other columns stay as they are."""
+    """The documents with personal data masked in ``text``; null texts stay null.
+
+    ``n_chars`` follows the new text; other columns stay as they are.
+    """
     def make():
         return lambda texts: [[None if t is None else mask(t.decode("utf-8", "replace")) for t in texts]]
 
-    others = [c for c in docs.columns if c != "text"]
-    masked = map_texts(docs, "text string", make, keep=tuple(others))
-    if "n_chars" in others:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    masked = map_texts(rows, "masked string", make, keep=("row",))
+    length = F.length("masked")
+    now = {"text": F.col("masked"), "n_chars": length}
+    return masked.select(*[
+        now[c].cast(docs.schema[c].dataType).alias(c) if c in now else F.col("row")[c].alias(c) for c in docs.columns
+    ])
 
 
 def run_personal_data(spark: SparkSession, tables: str) -> DataFrame:
