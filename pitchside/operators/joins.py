@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,8 @@ DEFAULT_THRESHOLD = 10 * 1024 * 1024
 
 def broadcast_threshold(df: DataFrame) -> int:
     value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", str(DEFAULT_THRESHOLD))
-    try:
-        limit = int(str(value).lower().rstrip("b"))
-    except ValueError:
-        limit = DEFAULT_THRESHOLD
-    return limit if limit > 0 else 0
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", str(value).strip().lower()).groups()
+    return max(int(number) * 1024 ** " kmgtp".index(unit or " "), 0)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

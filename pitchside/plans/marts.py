@@ -17,7 +17,7 @@ from pitchside.plans.form import player_form, team_form
 from pitchside.plans.quality import source_rule_check, store_rule_failures
 from pitchside.plans.staging import stage_gameweeks, team_seasons
 from pitchside.plans.summary import player_summary
-from pitchside.session import storage_root
+from pitchside.session import fresh_folder, storage_root
 from pitchside.sources.tables import read_raw
 
 VIEWS = {
@@ -71,4 +71,4 @@ def build_marts(spark: SparkSession, raw: DataFrame, out: str, grain: str = "app
 
 
 def run_build_marts(spark: SparkSession, tables: str) -> DataFrame:
-    return build_marts(spark, read_raw(spark, tables), f"{storage_root(spark)}/marts")
+    return build_marts(spark, read_raw(spark, tables), fresh_folder(spark, "marts"))

@@ -31,7 +31,7 @@ from pitchside.schema import (
     TRAIN_SEASONS,
     VALIDATION_SEASONS,
 )
-from pitchside.session import storage_root
+from pitchside.session import fresh_folder, storage_root
 from pitchside.sources.tables import read_raw
 
 # Forest settings: 200 trees, depth at most 10, at least 10 rows per leaf,
@@ -269,32 +269,31 @@ def stored_training_rows(spark: SparkSession, tables: str) -> DataFrame:
     and metrics or training read them again; storing them computes the
     feature pipeline once, cuts the lineage and survives the loss of an executor.
     """
-    tag = hashlib.sha1(tables.encode()).hexdigest()[:12]
-    path = f"{storage_root(spark)}/training_rows/{tag}"
+    path = fresh_folder(spark, "training_rows")
     training_rows(spark, tables).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def model_path(spark: SparkSession) -> str:
-    return f"{storage_root(spark)}/models/next_points_forest"
+def model_path(spark: SparkSession, imputed: DataFrame) -> str:
+    """Where the forest for exactly these training rows is kept."""
+    row = F.xxhash64(*imputed.columns)
+    rows, low, high = imputed.agg(F.count(F.lit(1)), F.sum(row % 1_000_000_007), F.sum(F.hash(*imputed.columns))).first()
+    tag = hashlib.sha1(f"{rows} {low} {high}".encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/models/next_points_forest-{tag}"
 
 
 def fitted_forest(spark: SparkSession, tables: str, refit: bool = False) -> tuple[PipelineModel, DataFrame]:
     """The stored forest for ``tables`` (trained and saved when absent) and the imputed rows."""
     imputed = impute_medians(stored_training_rows(spark, tables))
-    path = model_path(spark)
-    marker = f"{path}-source"
+    path = model_path(spark, imputed)
     if not refit:
         try:
-            source = spark.read.text(marker).first()
-            if source is not None and source[0] == tables:
-                return load_model(path), imputed
-        except AnalysisException:
+            return load_model(path), imputed
+        except AnalysisException:  # not trained yet
             pass
     model = train_forest(imputed)
     save_model(model, path)
     write_importance_csv(feature_importance(model), f"{path}-importance")
-    spark.createDataFrame([(tables,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
     return model, imputed
 
 
@@ -353,7 +352,7 @@ def run_save_and_reload_model(spark: SparkSession, tables: str) -> DataFrame:
     """Score the test rows before saving and after reloading the model in a new session."""
     model, imputed = fitted_forest(spark, tables)
     test = season_split(imputed).filter(F.col("split") == "test")
-    path = f"{model_path(spark)}-reload-check"
+    path = fresh_folder(spark, "models")
     save_model(model, path)
     reloaded = PipelineModel.read().session(spark.newSession()).load(path)
     if model_features(reloaded) != MODEL_FEATURES:

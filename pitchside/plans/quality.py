@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import period_key, sorted_text_list
 from pitchside.schema import POSITIONS
-from pitchside.session import storage_root
+from pitchside.session import fresh_folder
 from pitchside.sources.tables import read_raw
 
 
@@ -137,7 +137,7 @@ def verify_load(raw: DataFrame, approximate: bool = False) -> DataFrame:
     ``approximate`` swaps the exact distinct counts for mergeable sketches,
     which need no extra shuffle of the distinct values.
     """
-    distinct = F.approx_count_distinct if approximate else F.count_distinct
+    distinct = (lambda c: F.approx_count_distinct(c, rsd=0.01)) if approximate else F.count_distinct
     return raw.agg(
         F.count(F.lit(1)).alias("total_rows"),
         distinct("name").cast("bigint").alias("unique_players"),
@@ -172,7 +172,7 @@ def run_source_rule_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_store_rule_failures(spark: SparkSession, tables: str) -> DataFrame:
-    return store_rule_failures(read_raw(spark, tables), f"{storage_root(spark)}/rule_failures")
+    return store_rule_failures(read_raw(spark, tables), fresh_folder(spark, "rule_failures"))
 
 
 def run_position_value_failures(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.dedup import keep_first
 from pitchside.schema import RAW_COLUMNS, RAW_SCHEMA
-from pitchside.session import storage_root
+from pitchside.session import fresh_folder
 from pitchside.sources.tables import read_raw, write_raw_table
 
 GAMEWEEK_SOURCE = r"/gw[0-9]+\.csv$"
@@ -45,6 +45,6 @@ def run_keep_first_per_player_gameweek(spark: SparkSession, tables: str) -> Data
 
 def run_write_raw_table(spark: SparkSession, tables: str) -> DataFrame:
     """Replace the stored raw table and read it back."""
-    path = f"{storage_root(spark)}/raw_table"
+    path = fresh_folder(spark, "raw_table")
     write_raw_table(read_raw(spark, tables).select(*RAW_COLUMNS), path)
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)

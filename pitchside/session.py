@@ -37,14 +37,16 @@ def storage_root(spark: SparkSession) -> str:
     """Folder for stored tables, models and stream checkpoints.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    When the session names none (a local run), a fresh folder is created and
-    set as the session's checkpoint folder, so later calls agree.  Either way
+    When a local session names none, a fresh folder is created and set as its
+    checkpoint folder, so later calls agree; on a cluster that is an error.  Either way
     the context's checkpoint folder is set, so ``checkpoint()`` works.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="pitchside-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.plans.quality import load_summary
-from pitchside.session import storage_root
+from pitchside.session import fresh_folder
 from pitchside.operators.joins import broadcast_if_small
 from pitchside.sources.tables import read_feed_lines, spread
 
@@ -368,8 +368,9 @@ def run_missing_gameweeks(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_bad_feed_lines(spark: SparkSession, tables: str) -> DataFrame:
     lines = read_feed_lines(spark, tables)
-    quarantine_bad_lines(lines, f"{storage_root(spark)}/feed_quarantine")
-    return spark.read.parquet(f"{storage_root(spark)}/feed_quarantine")
+    folder = fresh_folder(spark, "feed_quarantine")
+    quarantine_bad_lines(lines, folder)
+    return spark.read.parquet(folder)
 
 
 def run_common_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -377,5 +378,5 @@ def run_common_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_load_history(spark: SparkSession, tables: str) -> DataFrame:
-    stored, _ = run_load(spark, read_feed_lines(spark, tables), f"{storage_root(spark)}/loaded_gameweeks")
+    stored, _ = run_load(spark, read_feed_lines(spark, tables), fresh_folder(spark, "loaded_gameweeks"))
     return stored

@@ -1,14 +1,14 @@
 """Stream published gameweek files into the stored raw table, dropping repeated deliveries.
 
-A delivery is one (element, fixture, source_file); its copies come in the same
-published file, and the file source hands each file to exactly one
-micro-batch, so deduplicating within the batch stores each delivery once.
-No state grows with the data, and rows loaded long after kickoff are kept.
+A delivery is one (element, fixture, source_file).  Its copies are dropped within
+each micro-batch, and rows that an earlier batch stored are left out.
+No stream state grows with the data, and rows loaded long after kickoff are kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.schema import RAW_COLUMNS, RAW_SCHEMA
@@ -22,9 +22,16 @@ def ingest_gameweeks(
 ) -> DataFrame:
     """Process every file published under ``source`` and return the stored table."""
     table = f"{folder}/table"
+    stored_schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(DELIVERY), table, batch_id, partition_by=["season"])
+        new = batch.dropDuplicates(DELIVERY)
+        earlier = read_batches(spark, table, stored_schema)
+        if earlier is not None:
+            # A replayed batch replaces its own output, which therefore doesn't count as earlier.
+            known = earlier.filter(F.col("batch_id") != batch_id).select(*DELIVERY, "season")
+            new = new.join(known, [new[c].eqNullSafe(known[c]) for c in known.columns], "left_anti")
+        write_batch(new, table, batch_id, partition_by=["season"])
 
     query = (
         read_stream(spark, source, RAW_SCHEMA, files_per_batch)
@@ -34,7 +41,7 @@ def ingest_gameweeks(
         .start()
     )
     run_until_caught_up(query)
-    stored = read_batches(spark, table, T.StructType([*RAW_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
+    stored = read_batches(spark, table, stored_schema)
     if stored is None:
         return spark.createDataFrame([], RAW_SCHEMA)
     return stored.select(*RAW_COLUMNS)

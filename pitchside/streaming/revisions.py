@@ -3,11 +3,9 @@
 State: a streaming ``max_by`` aggregate keeps the winning revision of each
 (element, fixture).  Because the winner is a maximum, repeated and late
 messages cannot displace a newer revision.  Each micro-batch stores the
-winners it changed, then rebuilds the corrected rows of the league-seasons
-those keys touch from the uncorrected base table and all winners so far, and
-replaces those (season, league) partitions of the corrected table.  Rebuilding from the
-base keeps the result equal to a single batch merge whatever the order and
-number of restarts.
+winners it changed.  They are applied to the raw rows when the table is read,
+which keeps the result equal to a single batch merge whatever the order, the
+number of restarts and the rows added to the raw table in between.
 """
 
 from __future__ import annotations
@@ -17,11 +15,9 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.revisions import KEY, REVISED, apply_winners, priority
 from pitchside.schema import RAW_COLUMNS, RAW_SCHEMA
-from pitchside.session import storage_root
 from pitchside.sources.tables import write_raw_table
 from pitchside.streaming.common import read_batches, read_stream, run_until_caught_up, stream_folder, write_batch
 
-FOLDER = ["season", "league"]
 PAYLOAD = ["op", *REVISED, "revision_id", "revision", "revised_at", "received_at"]
 
 
@@ -42,26 +38,13 @@ def stream_revisions(
     ``base`` is the stored, uncorrected raw table (partitioned by season).
     """
     schema = spark.read.parquet(source).schema
-    log_path, table = f"{folder}/winners", f"{folder}/corrected"
+    log_path = f"{folder}/winners"
     revisions = read_stream(spark, source, schema, files_per_batch)
     winners = revisions.groupBy(*KEY).agg(F.max_by(F.struct(*PAYLOAD), priority()).alias("_w")).select(*KEY, "_w.*")
     raw = spark.read.schema(RAW_SCHEMA).parquet(base)
-    storage_root(spark)  # checkpoint() in each batch needs the session's checkpoint folder
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, log_path, batch_id)
-        current = all_winners(spark.read.parquet(log_path))
-        changed = batch.select(*KEY).distinct()
-        touched = raw.join(changed, on=KEY, how="left_semi").select(*FOLDER).distinct()
-        rows = raw.join(touched, on=FOLDER, how="left_semi")
-        corrected = apply_winners(rows, current).select(*RAW_COLUMNS).checkpoint(eager=True)
-        (
-            corrected.sortWithinPartitions("season", "league", "GW", "team", "name")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*FOLDER)
-            .parquet(table)
-        )
 
     query = (
         winners.writeStream.outputMode("update")
@@ -71,13 +54,9 @@ def stream_revisions(
         .start()
     )
     run_until_caught_up(query)
-    stored = read_batches(spark, table, RAW_SCHEMA)
-    # League-seasons no revision touched are read from the base table unchanged.
-    if stored is None:
-        return raw.select(*RAW_COLUMNS)
-    done = stored.select(*FOLDER).distinct()
-    untouched = raw.join(done, on=FOLDER, how="left_anti")
-    return untouched.select(*RAW_COLUMNS).unionByName(stored.select(*RAW_COLUMNS))
+    log = read_batches(spark, log_path)
+    # The winners meet the rows when the table is read, so rows added or removed meanwhile are treated alike.
+    return (raw if log is None else apply_winners(raw, all_winners(log))).select(*RAW_COLUMNS)
 
 
 def run_streaming_revision_upsert(spark: SparkSession, tables: str) -> DataFrame:

@@ -73,3 +73,33 @@ def test_revision_stream_equals_batch_merge(spark, request, tmp_path, dataset):
     out = staged_run(lambda s: revisions.stream_revisions(spark, base, s, folder, files_per_batch=1), tables,
                      "point_revisions", "received_at", tmp_path)
     assert_frames_match(out.toPandas(), run_sql(tables, sql_text("streaming_revision_upsert")))
+
+
+def test_ingest_leaves_out_a_copy_in_a_later_file(spark, tiny, tmp_path):
+    source, folder = str(tmp_path / "published"), str(tmp_path / "job")
+    table = pq.read_table(os.path.join(tiny, "player_gameweeks.parquet"))
+    os.makedirs(source)
+    pq.write_table(table, f"{source}/first.parquet")
+    stored = ingest.ingest_gameweeks(spark, source, folder).count()
+    pq.write_table(table.slice(0, 50), f"{source}/second.parquet")
+    assert ingest.ingest_gameweeks(spark, source, folder).count() == stored
+
+
+def test_revision_stream_follows_deletes_and_new_base_rows(spark, tiny, tmp_path):
+    base, source, folder = (str(tmp_path / name) for name in ("base", "published", "job"))
+    raw = spark.read.parquet(os.path.join(tiny, "player_gameweeks.parquet"))
+    feed = pq.read_table(os.path.join(tiny, "point_revisions.parquet"))
+    gone = raw.filter("season = '2021-22'").select("element", "fixture").distinct().collect()
+    os.makedirs(source)
+    deletes = [
+        {name: None for name in feed.column_names}
+        | {"revision_id": 10**9 + k, "element": r.element, "fixture": r.fixture, "revision": 99, "op": "delete"}
+        for k, r in enumerate(gone)
+    ]
+    pq.write_table(pa.Table.from_pylist(deletes, feed.schema), f"{source}/deletes.parquet")
+    write_raw_table(raw.filter("season < '2023-24'"), base)
+    revisions.stream_revisions(spark, base, source, folder)
+    write_raw_table(raw, base)
+    out = revisions.stream_revisions(spark, base, source, folder)
+    want = raw.join(spark.createDataFrame(gone), ["element", "fixture"], "left_anti")
+    assert out.filter("season = '2021-22'").isEmpty() and out.count() == want.count()
