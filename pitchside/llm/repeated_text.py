@@ -31,8 +31,8 @@ ANCHOR_BYTES = 32
 PLACE_BITS = np.uint64(28)
 PLACE_MASK = np.uint64((1 << 28) - 1)
 
-# Bytes whose suffixes are sorted together; sums of three ranks must fit 64 bits.
-BLOCK_BYTES = 1_500_000
+# Bytes whose suffixes are sorted together; small blocks stay in the processor's cache.
+BLOCK_BYTES = 120_000
 # Anchors with more distinct segments than this are split by the text around them.
 CROWDED = 2_000
 # Windows of a crowded anchor that stay together.

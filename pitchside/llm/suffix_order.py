@@ -6,7 +6,7 @@ import numpy as np
 
 
 def suffix_ranks(text: np.ndarray) -> np.ndarray:
-    """The place of each suffix of ``text`` (positive integers) among all its suffixes in order.
+    """The place of each suffix of ``text`` (positive integers, under 3 million) among all its suffixes in order.
 
     Suffixes that start at a place not divisible by 3 are the sample.  They are
     named by the order of their first three symbols; where names repeat, the
