@@ -3,20 +3,24 @@
 Both are Kneser-Ney bigram models.  A word pair's probability backs off to the
 class's own word probabilities, and these back off to word probabilities that
 both classes share, so that a rare word tells the classes apart only as far as
-its counts allow.  A text's score comes from the difference of its two
+its counts allow.  The shared ones come from every document of the corpus,
+labelled or not.  A text's score comes from the difference of its two
 log-likelihoods per word.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.common import ascii_lower_words, held_out, map_texts, sample_ids
+from pitchside.llm.common import WORD_TABLE, ascii_lower_words, held_out, map_texts, sample_ids, stored
+from pitchside.llm.hashing import word_hashes
 from pitchside.sources.tables import read_table
 
 # Labelled documents of each class that the models learn from, at most.
@@ -31,6 +35,8 @@ TOXIC_FROM = 0.7
 DAMPING_WORDS = 30
 # What one word can add to or take from a text's difference, so that a passage known from one class alone stays bounded.
 MOST_PER_WORD = 4.0
+# Words that a task holds before it adds up equal ones and passes them on.
+WORDS_HELD = 4_000_000
 
 
 @dataclass
@@ -80,10 +86,47 @@ def fit_curve(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def kneser_ney(texts: list[list[bytes]], toxic: np.ndarray) -> ToxicityModel:
-    """Class models without a calibrated curve."""
+def document_counts(docs: DataFrame) -> DataFrame:
+    """(word, documents): in how many documents each word of the corpus stands, words given as hashes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def added_up() -> pa.RecordBatch:
+            words, times = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "documents"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(np.unique(word_hashes(text.as_py().translate(WORD_TABLE))))
+                size += len(held[-1])
+                if size >= WORDS_HELD:
+                    yield added_up()
+                    held, size = [], 0
+        if held:
+            yield added_up()
+
+    texts = docs.filter("text is not null").select(F.col("text").cast("binary"))
+    return texts.mapInArrow(count, "word long, documents long").groupBy("word").agg(F.sum("documents").alias("documents"))
+
+
+def corpus_shares(docs: DataFrame, vocabulary: list[bytes]) -> np.ndarray:
+    """Each word's share of all documents' distinct words, after that of a word never seen.
+
+    Counted over the whole corpus; only the counts of ``vocabulary``, which is
+    bounded by the labelled sample, reach the driver.
+    """
+    counts = stored(document_counts(docs), "word_counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.count("word")).first()
+    hashes = word_hashes(b" ".join(vocabulary)).view(np.int64)
+    wanted = docs.sparkSession.createDataFrame(pa.table({"word": hashes}))
+    known = {r.word: r.documents for r in counts.join(F.broadcast(wanted), "word").collect()}
+    seen = np.array([0, *(known.get(h, 0) for h in hashes.tolist())], np.float64)
+    return (seen + 0.5) / (total + 0.5 * (distinct + 1))
+
+
+def kneser_ney(texts: list[list[bytes]], toxic: np.ndarray, vocabulary: list[bytes], shared: np.ndarray) -> ToxicityModel:
+    """Class models without a calibrated curve; ``shared`` has the word probabilities that both back off to."""
     classes = [[t for t, mark in zip(texts, toxic, strict=True) if mark == c] for c in (0, 1)]
-    vocabulary = sorted({w for t in texts for w in t})
     words = {w: i + 1 for i, w in enumerate(vocabulary)}  # 0 stands for unknown words and the start of a text
     size = len(words) + 1
     counts = []
@@ -96,9 +139,8 @@ def kneser_ney(texts: list[list[bytes]], toxic: np.ndarray) -> ToxicityModel:
         counts.append((keys, np.fromiter(tally.values(), np.float64, len(tally))))
     pairs, at = np.unique(np.concatenate([k for k, _ in counts]), return_inverse=True)
     pairs = pairs[np.bincount(at, np.concatenate([t for _, t in counts])) >= LEAST_SEEN]
-    # A word's continuation count is the number of different words before it; both classes share the sum.
+    # A word's continuation count is the number of different words before it.
     follows = np.array([np.bincount(k % size, minlength=size) for k, _ in counts], np.float64)
-    shared = (follows.sum(axis=0) + 0.5) / (follows.sum() + 0.5 * size)
     single, backoff, pair = np.zeros((2, size)), np.ones((2, size)), np.zeros((2, len(pairs)))
     for c, (keys, times) in enumerate(counts):
         total = max(follows[c].sum(), 1.0)
@@ -116,6 +158,7 @@ def kneser_ney(texts: list[list[bytes]], toxic: np.ndarray) -> ToxicityModel:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ToxicityModel | None:
     """Models from at most ``fit_documents`` labelled documents of each class, none of them held out.
 
+    The word counts that both classes share cover all of ``docs``, without labels.
     Returns None when the labels lack one of the classes.
     """
     ids = sample_ids(labels.filter(~held_out()), "toxic", fit_documents)
@@ -125,7 +168,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, fit_documents: int =
     fits = np.arange(len(rows)) % CALIBRATION_SHARE > 0
     if any(len(set(toxic[part])) < 2 for part in (fits, ~fits)):
         return None
-    model = kneser_ney([t for t, f in zip(texts, fits, strict=True) if f], toxic[fits])
+    fitted = [t for t, f in zip(texts, fits, strict=True) if f]
+    vocabulary = sorted({w for t in fitted for w in t})
+    model = kneser_ney(fitted, toxic[fits], vocabulary, corpus_shares(docs, vocabulary))
     model.curve = fit_curve(model.features([t for t, f in zip(texts, fits, strict=True) if not f]), toxic[~fits])
     return model
 

@@ -195,7 +195,8 @@ def test_toxicity_on_held_out_texts():
         return [w.encode() for w in (found + ["vilewort", "scumleaf"] * 3 if toxic else found)]
     marks = np.arange(400) % 2 == 0
     texts = [text(m) for m in marks]
-    model = toxicity.kneser_ney(texts[:200], marks[:200])
+    vocabulary = sorted({w for t in texts[:200] for w in t})
+    model = toxicity.kneser_ney(texts[:200], marks[:200], vocabulary, np.full(len(vocabulary) + 1, 1 / (len(vocabulary) + 1)))
     model.curve = toxicity.fit_curve(model.features(texts[200:300]), marks[200:300])
     scores = model.score([*texts[300:], []])
     assert ((scores[:-1] >= toxicity.TOXIC_FROM) == marks[300:]).mean() > 0.95
@@ -253,3 +254,10 @@ def test_jobs_accept_an_empty_table(spark, docs):
     assert packing.pack_documents(none, packing.ranks_path()).count() == 0
     assert near_duplicates.find_near_duplicates(none, 5).count() == 0
     assert repeated_text.remove_repeated_text(none).count() == 0
+
+
+def test_shared_word_counts_cover_every_document(spark):
+    docs = spark.createDataFrame([(1, "One two, two"), (2, "TWO three"), (3, None), (4, ""), (5, "two")], "doc_id long, text string")
+    shares = toxicity.corpus_shares(docs, [b"one", b"two", b"unseen"])
+    # Five words counted once a document, three of them different.
+    assert np.allclose(shares * (5 + 0.5 * 4), [0.5, 1.5, 3.5, 0.5])
