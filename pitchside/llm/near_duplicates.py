@@ -3,9 +3,10 @@
 Min-hash signatures, cut into bands, bring candidates together.  In each band
 the most widely shared text serves as the hub that the others are compared
 with, so that a large group of copies costs one comparison per copy.  What the
-hubs leave apart is then compared in full.  A comparison reads the signatures
-a batch at a time and stops once the similarity is all but surely too low;
-survivors are confirmed on their full sets.
+hubs leave apart meets again only where two texts share one of their rarest
+shingles, as similar sets must.  A comparison reads the signatures a batch at
+a time and stops once the similarity is all but surely too low; survivors are
+confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.common import map_texts, stored
@@ -127,6 +128,40 @@ def confirmed(pairs: DataFrame, shingles: DataFrame, similar_percent: int) -> Da
     return both.filter(100 * shared >= similar_percent * union).select("a", "b")
 
 
+def still_possible(grouped: DataFrame, shingles: DataFrame, similar_percent: int) -> DataFrame:
+    """Pairs (a, b) of sets (set_id, group) in different groups; no similar pair is missing.
+
+    With all shingles ordered from rare to common, two similar sets share one
+    among the first few of each: a set can lack only so many of its shingles
+    in the other.  The smaller set can lack fewer than the larger one.
+    """
+    size, percent = F.col("size"), similar_percent
+    parts = shingles.join(grouped, "set_id").select("set_id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = parts.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), (F.min("group") < F.max("group")).alias("mixed")).filter("times > 1")
+    whole_set = Window.partitionBy("set_id")
+    # Shingles of one set alone come first in the order, but can't be shared and needn't be kept.
+    alone = size - F.count(F.lit(1)).over(whole_set)
+    placed = parts.join(common, "shingle").withColumn("place", alone + F.row_number().over(whole_set.orderBy("times", "shingle")))
+    first = stored(
+        placed.filter(F.col("mixed") & (F.col("place") <= size - F.ceil(percent * size / 100) + 1)).select("shingle", "set_id", "group", "size", "place"),
+        "rare_shingles",
+    )
+    smaller = first.filter(F.col("place") <= size - F.ceil(2 * percent * size / (100 + percent)) + 1)
+    larger = first.toDF("shingle", "_other", "_group", "_size", "_place")
+    # From the first shingle that two similar sets share, enough must follow in both to make up what they share.
+    least_shared = percent * (size + F.col("_size"))
+    enough = lambda n, place: (100 + percent) * (n - F.col(place) + 1) >= least_shared
+    fits = (
+        (F.col("group") != F.col("_group"))
+        & (F.struct("size", "set_id") < F.struct(F.col("_size").alias("size"), F.col("_other").alias("set_id")))
+        & enough(size, "place")
+        & enough(F.col("_size"), "_place")
+    )
+    return smaller.join(larger, "shingle").filter(fits).select(
+        F.least("set_id", "_other").alias("a"), F.greatest("set_id", "_other").alias("b")
+    ).distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, group) for every node of the links (a, b); a group is named by its smallest node.
 
@@ -188,20 +223,13 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int, similar_percent: i
     tested = stored(pairs, "pairs")
     links = stored(confirmed(likely_similar(tested, sets, similar_percent), shingles, similar_percent), "links")
 
-    # Bands that still hold several groups: compare all texts of different groups.
+    # Bands that still hold several groups: compare texts of different groups.
     grouped = members.join(connected(links).withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "band", "set_id", F.coalesce("group", "set_id").alias("group")
     )
-    apart = grouped.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).filter("_low < _high")
-    grouped = stored(grouped.join(apart.select("band"), "band"), "bands")
-    other = grouped.toDF("band", "_other", "_other_group")
-    rest = (
-        grouped.join(other, "band")
-        .filter("group < _other_group")
-        .select(F.least("set_id", "_other").alias("a"), F.greatest("set_id", "_other").alias("b"))
-        .distinct()
-        .join(tested, ["a", "b"], "left_anti")
-    )
+    mixed_bands = grouped.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).filter("_low < _high")
+    grouped = grouped.join(mixed_bands.select("band"), "band").select("set_id", "group").distinct()
+    rest = still_possible(grouped, shingles, similar_percent).join(tested, ["a", "b"], "left_anti")
     more = stored(confirmed(likely_similar(rest, sets, similar_percent), shingles, similar_percent), "links")
     groups = connected(links.union(more)).withColumnRenamed("node", "set_id")
 

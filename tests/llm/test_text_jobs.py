@@ -261,3 +261,16 @@ def test_shared_word_counts_cover_every_document(spark):
     shares = toxicity.corpus_shares(docs, [b"one", b"two", b"unseen"])
     # Five words counted once a document, three of them different.
     assert np.allclose(shares * (5 + 0.5 * 4), [0.5, 1.5, 3.5, 0.5])
+
+
+def test_rare_shingles_bring_all_similar_sets_together(spark):
+    rng = random.Random(5)
+    common = list(range(60))
+    sets = {i: set(rng.sample(common, rng.randint(48, 60))) | {1000 + i * 10 + k for k in range(rng.randint(0, 9))} for i in range(60)}
+    shingles = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "set_id long, shingles array<long>")
+    grouped = spark.createDataFrame([(i, i % 20) for i in sets], "set_id long, group long")
+    found = {tuple(r) for r in near_duplicates.still_possible(grouped, shingles, 80).collect()}
+    apart = {(a, b) for a in sets for b in sets if a < b and a % 20 != b % 20}
+    similar = {(a, b) for a, b in apart if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert similar and similar <= found <= apart
+    assert len(found) < len(apart)
