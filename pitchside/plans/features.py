@@ -2,18 +2,17 @@
 
 Two grains are offered:
 
-* ``appearance`` (recommended): one row per labelled appearance.  Form and the
+* ``appearance`` (for training): one row per labelled appearance.  Form and the
   label come from one window pass, the cohort rank from the points histogram
   and team form from the row matching all five team keys, so no join can
   multiply rows.
-* ``gameweek``: the historical layout, which joins form, team form and cohort
-  ranks on (player, season, gameweek) and (team, season, gameweek).  A double
-  gameweek therefore multiplies rows; it is kept for consumers that expect it.
+* ``gameweek``: one row per player, season and gameweek, that of the last
+  appearance in the gameweek, with the statistics of a double gameweek added up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (
@@ -22,8 +21,17 @@ from pitchside.functions.columns import (
     encode_position,
     value_per_point,
 )
-from pitchside.plans.benchmarks import COHORT, points_benchmarks, with_position_benchmarks
-from pitchside.plans.form import TEAM_KEYS, labelled, team_form_from_totals, team_gameweek_totals, with_form
+from pitchside.operators.dedup import keep_first
+from pitchside.plans.benchmarks import COHORT, points_benchmarks
+from pitchside.plans.form import (
+    PLAYER_KEYS,
+    TEAM_KEYS,
+    labelled,
+    player_window,
+    team_form_from_totals,
+    team_gameweek_totals,
+    with_form,
+)
 from pitchside.plans.staging import appearances, stage_gameweeks
 from pitchside.schema import FULL_GAME
 from pitchside.sources.tables import read_raw
@@ -75,47 +83,51 @@ def feature_columns() -> list[F.Column]:
     ]
 
 
-def feature_table_by_appearance(staged: DataFrame) -> DataFrame:
-    """One feature row per labelled appearance, with its player and fixture ids."""
-    apps = appearances(staged)
+def with_features(apps: DataFrame, rows: DataFrame, *extra: str) -> DataFrame:
+    """Feature rows of the labelled appearances ``rows``, set against all appearances."""
     team = team_form_from_totals(team_gameweek_totals(apps)).select(
         *TEAM_KEYS, "team_form_5gw", "attack_strength_5gw", "defense_weakness_5gw"
     )
     ranks = points_benchmarks(apps).select(
         *COHORT, "total_points", "points_percentile_in_position", "avg_position_points"
     )
-    rows = labelled(with_form(apps, label=True))
     joined = rows.join(ranks, on=[*COHORT, "total_points"], how="left").join(team, on=TEAM_KEYS, how="left")
-    return joined.select(*feature_columns(), "player_id", "fixture_id")
+    return joined.select(*feature_columns(), "player_id", "fixture_id", *extra)
+
+
+def feature_table_by_appearance(staged: DataFrame) -> DataFrame:
+    """One feature row per labelled appearance, with its player and fixture ids."""
+    apps = appearances(staged)
+    return with_features(apps, labelled(with_form(apps, label=True)))
+
+
+def one_delivery_each(raw: DataFrame) -> DataFrame:
+    """Raw rows without repeated deliveries: one per player and fixture, from a merged file if there is one."""
+    from_merged = F.col("source_file").endswith("merged_gw.csv")
+    return keep_first(raw, keys=["element", "fixture"], order=[~from_merged, "source_file"])
 
 
 def feature_table_by_gameweek(staged: DataFrame) -> DataFrame:
-    """The historical layout: joins on (player, season, gameweek), multiplying double gameweeks."""
+    """One feature row per player, season and gameweek, taken from the last appearance in the gameweek.
+
+    The label is therefore from a later gameweek.  The current points, minutes,
+    goals and assists are sums over all of the gameweek's appearances.
+    """
     apps = appearances(staged)
-    formed = with_form(apps, label=True)
-    base = formed.select(
-        "player_name", "season", "gameweek", "position", "team_name", "home_away", "next_gw_points",
-        "total_points", "minutes", "goals_scored", "assists", "player_value", "ownership_percent",
-        "appearance_type",
-    )
-    form = formed.select(
-        "player_name", "season", "gameweek", "avg_points_5gw", "avg_points_3gw", "avg_minutes_5gw",
-        "season_points_to_date", "season_minutes_to_date", "games_played_to_date", "points_stddev_5gw",
-        "blank_rate_5gw", "big_haul_rate_5gw", "points_per_90min",
+    in_gameweek = Window.partitionBy(*PLAYER_KEYS, "gameweek")
+    sums = {f"_{c}": F.sum(c).over(in_gameweek) for c in ("total_points", "minutes", "goals_scored", "assists")}
+    formed = with_form(apps, label=True).withColumns(
+        {"_next_gameweek": F.lead("gameweek").over(player_window()), **sums}
     )
-    team = team_form_from_totals(team_gameweek_totals(apps)).select(
-        "team_name", "season", "gameweek", "team_form_5gw", "attack_strength_5gw", "defense_weakness_5gw"
-    )
-    ranks = with_position_benchmarks(apps, minutes=False).select(
-        "player_name", "season", "gameweek", "points_percentile_in_position", "avg_position_points"
-    )
-    player_keys = ["player_name", "season", "gameweek"]
-    joined = (
-        base.join(form, on=player_keys, how="left")
-        .join(team, on=["team_name", "season", "gameweek"], how="left")
-        .join(ranks, on=player_keys, how="left")
-    )
-    return labelled(joined).select(*feature_columns())
+    last = labelled(formed).filter(F.col("_next_gameweek") > F.col("gameweek"))
+    return with_features(apps, last, *sums).withColumns(
+        {
+            "current_points": F.col("_total_points"),
+            "current_minutes": F.col("_minutes"),
+            "current_goals_scored": F.col("_goals_scored"),
+            "current_assists": F.col("_assists"),
+        }
+    ).drop(*sums)
 
 
 def feature_table(staged: DataFrame, grain: str = "appearance") -> DataFrame:
@@ -123,41 +135,18 @@ def feature_table(staged: DataFrame, grain: str = "appearance") -> DataFrame:
     if grain == "appearance":
         return feature_table_by_appearance(staged).select(*FEATURE_COLUMNS)
     if grain == "gameweek":
-        return feature_table_by_gameweek(staged)
+        return feature_table_by_gameweek(staged).select(*FEATURE_COLUMNS)
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def feature_row_multiplicity(staged: DataFrame) -> DataFrame:
-    """Per player, season and gameweek: labelled appearances against rows of the historical layout.
-
-    The historical layout joins on (player, season, gameweek), so a double
-    gameweek or namesakes multiply its rows; ``extra_rows`` sizes that
-    duplication before the table is used for training.
-    """
-    keys = ["player_name", "season", "gameweek"]
-    by_appearance = feature_table_by_appearance(staged).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("appearance_rows")
-    )
-    by_gameweek = feature_table_by_gameweek(staged).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("gameweek_layout_rows")
-    )
-    both = by_gameweek.join(by_appearance, on=keys, how="full")
-    return both.select(
-        *keys,
-        F.coalesce("appearance_rows", F.lit(0)).alias("appearance_rows"),
-        F.coalesce("gameweek_layout_rows", F.lit(0)).alias("gameweek_layout_rows"),
-        (F.coalesce("gameweek_layout_rows", F.lit(0)) - F.coalesce("appearance_rows", F.lit(0))).alias("extra_rows"),
-    )
-
-
-def run_feature_row_multiplicity(spark: SparkSession, tables: str) -> DataFrame:
-    return feature_row_multiplicity(stage_gameweeks(read_raw(spark, tables)))
-
-
 def run_feature_table_by_appearance(spark: SparkSession, tables: str) -> DataFrame:
     return feature_table_by_appearance(stage_gameweeks(read_raw(spark, tables)))
 
 
+def run_feature_table_by_gameweek(spark: SparkSession, tables: str) -> DataFrame:
+    return feature_table_by_gameweek(stage_gameweeks(one_delivery_each(read_raw(spark, tables))))
+
+
 def run_feature_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The feature table in its historical per-gameweek layout."""
-    return feature_table(stage_gameweeks(read_raw(spark, tables)), grain="gameweek")
+    """The feature columns alone, one row per player, season and gameweek."""
+    return run_feature_table_by_gameweek(spark, tables).select(*FEATURE_COLUMNS)

@@ -146,6 +146,53 @@ def team_form(staged: DataFrame) -> DataFrame:
     return team_form_from_totals(team_gameweek_totals(appearances(staged)))
 
 
+def team_fixture_form(staged: DataFrame) -> DataFrame:
+    """Team totals per fixture with rolling form over fixtures.
+
+    Rows of one fixture may disagree on gameweek, venue or result; the value
+    that most of them have counts, and an unknown venue only if there is no other.
+    """
+    keys = ["team_name", "season", "fixture_id"]
+    sums = {
+        "team_total_points": "total_points", "team_goals": "goals_scored",
+        "team_goals_conceded": "goals_conceded", "team_clean_sheets": "clean_sheets",
+    }
+    alike = appearances(staged).groupBy(*keys, "gameweek", "home_away", "match_result").agg(
+        F.count(F.lit(1)).alias("players_used"),
+        F.min("kickoff_time").alias("kickoff_time"),
+        *[F.sum(c).alias(name) for name, c in sums.items()],
+    )
+    votes = lambda *same: F.sum("players_used").over(Window.partitionBy(*keys, *same))
+    voted = alike.withColumns({"_gameweek_votes": votes("gameweek"), "_venue_votes": votes("home_away", "match_result")})
+    venue = F.min_by(
+        F.struct("home_away", "match_result"),
+        F.struct(F.col("home_away") == "unknown", -F.col("_venue_votes"), "home_away", "match_result"),
+    )
+    fixtures = voted.groupBy(*keys).agg(
+        F.min_by("gameweek", F.struct(-F.col("_gameweek_votes"), "gameweek")).alias("gameweek"),
+        venue.alias("_venue"),
+        *[F.sum(c).alias(c) for c in ("players_used", *sums)],
+        F.min("kickoff_time").alias("kickoff_time"),
+    )
+    w = Window.partitionBy("team_name", "season").orderBy("gameweek", F.col("kickoff_time").asc_nulls_last(), "fixture_id")
+    w5, w10 = last_rows(w, 5), last_rows(w, 10)
+    points = F.col("team_total_points")
+    at = lambda where: F.avg(F.when(F.col("home_away") == where, points)).over(w10)
+    return fixtures.select(*keys, "gameweek", "_venue.*", "players_used", *sums, "kickoff_time").select(
+        *keys, "gameweek", "home_away", "match_result", "players_used", *sums,
+        (points / F.col("players_used")).alias("avg_player_points"),
+        F.avg(points).over(w5).alias("team_form_5gw"),
+        F.avg("team_goals").over(w5).alias("attack_strength_5gw"),
+        F.avg("team_goals_conceded").over(w5).alias("defense_weakness_5gw"),
+        at("home").alias("home_form_10gw"),
+        at("away").alias("away_form_10gw"),
+    )
+
+
+def run_team_fixture_form(spark: SparkSession, tables: str) -> DataFrame:
+    return team_fixture_form(stage_gameweeks(read_raw(spark, tables)))
+
+
 def run_player_form(spark: SparkSession, tables: str) -> DataFrame:
     return player_form(stage_gameweeks(read_raw(spark, tables)))
 

@@ -4,15 +4,18 @@ Work is tracked per league-season folder.  Each folder has a fingerprint
 (line count and an order-independent hash of its lines) computed by one
 aggregate over the feed.  A manifest beside the stored table records the
 fingerprint and column set of every folder already stored.  A run loads only
-folders whose fingerprint or column set is not in the manifest, replaces
+folders whose latest record differs from the feed, replaces
 exactly their season-league partitions (dynamic partition overwrite, which
 commits each partition folder whole), and records them afterwards.  A folder
 that was written but not yet recorded is simply redone, and a rerun with no
-new files finds nothing to do.
+new files finds nothing to do.  When a folder has left the feed, or the column
+set has changed, the whole table is loaded anew.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,45 +52,57 @@ def _read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def recorded_folders(manifest: DataFrame) -> DataFrame:
+    """The latest record of each folder: its fingerprint and columns."""
+    latest = F.max_by(F.struct("fingerprint", "columns"), "recorded_at").alias("_latest")
+    return manifest.groupBy(*FOLDER).agg(latest).select(*FOLDER, "_latest.*")
+
+
 def pending_folders(spark: SparkSession, lines: DataFrame, manifest: str, columns: list[str]) -> DataFrame:
-    """Folders whose current fingerprint and column set are not yet recorded."""
+    """Folders whose current fingerprint and column set are not those recorded last."""
     current = folder_fingerprints(lines).withColumn("columns", F.lit(",".join(columns)))
     done = _read_manifest(spark, manifest)
     if done is None:
         return current
-    return current.join(done.select(*FOLDER, "fingerprint", "columns"), on=[*FOLDER, "fingerprint", "columns"],
-                        how="left_anti")
+    return current.join(recorded_folders(done), on=[*FOLDER, "fingerprint", "columns"], how="left_anti")
+
+
+def must_start_over(spark: SparkSession, lines: DataFrame, manifest: str, columns: list[str]) -> bool:
+    """Whether the stored table has folders that left the feed, or other columns."""
+    done = _read_manifest(spark, manifest)
+    if done is None:
+        return False
+    current = with_file_info(lines).select(*FOLDER).distinct().withColumn("_here", F.lit(True))
+    stale = recorded_folders(done).join(current, on=FOLDER, how="left").filter(
+        F.col("_here").isNull() | (F.col("columns") != ",".join(columns))
+    )
+    return not stale.isEmpty()
 
 
-def resumable_load(
-    spark: SparkSession,
-    lines: DataFrame,
-    out: str,
-    folders_per_run: int | None = None,
-    max_runs: int | None = None,
-) -> DataFrame:
+def resumable_load(spark: SparkSession, lines: DataFrame, out: str, folders_per_run: int | None = None) -> DataFrame:
     """Bring the stored table at ``out`` up to date with the feed and return it.
 
     ``folders_per_run`` bounds how many folders one Spark job rewrites, and so
-    how much work a stop can lose; ``max_runs`` stops after that many jobs,
-    as an interruption would.
+    how much work a stop can lose.
     """
     manifest = f"{out}_manifest"
     columns = kept_columns(lines)
-    done = _read_manifest(spark, manifest)
-    schema_changed = done is not None and done.filter(F.col("columns") != ",".join(columns)).limit(1).count() > 0
+    start_over = must_start_over(spark, lines, manifest, columns)
+    todo = (
+        folder_fingerprints(lines).withColumn("columns", F.lit(",".join(columns)))
+        if start_over
+        else pending_folders(spark, lines, manifest, columns)
+    )
     # Only folder keys and fingerprints reach the driver: one small row per folder.
-    pending = pending_folders(spark, lines, manifest, columns).orderBy(*FOLDER).collect()
+    pending = todo.orderBy(*FOLDER).collect()
     size = folders_per_run or max(len(pending), 1)
     chunks = [pending[i:i + size] for i in range(0, len(pending), size)]
     for run, chunk in enumerate(chunks):
-        if max_runs is not None and run >= max_runs:
-            break
         keys = spark.createDataFrame([(r["league"], r["season"]) for r in chunk], "league string, season string")
         chunk_lines = with_file_info(lines).join(broadcast_if_small(keys), on=FOLDER, how="left_semi").select(
             *lines.columns
         )
-        full_replace = schema_changed and run == 0
+        full_replace = start_over and run == 0
         write_loaded_table(load_history(chunk_lines, columns), out, dynamic=not full_replace)
         record = spark.createDataFrame(
             [(r["league"], r["season"], r["fingerprint"], r["columns"]) for r in chunk],
@@ -98,6 +113,7 @@ def resumable_load(
 
 
 def run_resume_load_after_stop(spark: SparkSession, tables: str) -> DataFrame:
-    """Resume (or start) the stored feed load and return the stored table."""
-    out = f"{storage_root(spark)}/loaded_gameweeks_resumable"
+    """Resume (or start) the stored load of this feed and return the stored table."""
+    feed_key = sha256(tables.rstrip("/").encode()).hexdigest()[:16]
+    out = f"{storage_root(spark)}/loaded_gameweeks_resumable/{feed_key}"
     return resumable_load(spark, read_feed_lines(spark, tables), out)

@@ -105,14 +105,41 @@ def test_venue_form(spark):
 
 
 def test_double_gameweek_grains(spark):
-    rows = [{"GW": g, "fixture": f, "was_home": h, "kickoff_time": f"2020-09-{f:02d}T15:00:00Z"}
+    rows = [{"GW": g, "fixture": f, "was_home": h, "total_points": f, "kickoff_time": f"2020-09-{f:02d}T15:00:00Z"}
             for f, (g, h) in enumerate([(1, True), (2, True), (3, True), (4, True), (4, False), (5, True)], start=1)]
     staged = staging.stage_gameweeks(raw_rows(spark, rows))
-    by_gw = features.feature_table(staged, grain="gameweek").filter("gameweek = 4").count()
-    by_app = features.feature_table(staged, grain="appearance").filter("gameweek = 4").count()
-    assert (by_gw, by_app) == (16, 2)
-    counts = features.feature_row_multiplicity(staged).filter("gameweek = 4").first()
-    assert (counts["appearance_rows"], counts["gameweek_layout_rows"], counts["extra_rows"]) == (2, 16, 14)
+    assert features.feature_table(staged, grain="appearance").filter("gameweek = 4").count() == 2
+    (double,) = features.feature_table_by_gameweek(staged).filter("gameweek = 4").collect()
+    # Fixtures 4 and 5 fall in gameweek 4; the label comes from fixture 6.
+    assert (double["fixture_id"], double["current_points"], double["next_gw_points"]) == (5, 4 + 5, 6)
+    assert double["avg_points_3gw"] == pytest.approx(4.0)
+
+
+def test_one_delivery_of_each_row(spark):
+    rows = [{"element": e, "fixture": 1, "source_file": f, "total_points": p} for e, f, p in [
+        (1, "PL/2020-21/gws/gw1.csv", 1), (1, "PL/2020-21/gws/merged_gw.csv", 2), (1, "PL/2020-21/gws/merged_gw.csv", 2),
+        (2, "PL/2020-21/gws/gw2.csv", 3), (2, "PL/2020-21/gws/gw1.csv", 4)]]
+    kept = features.one_delivery_each(raw_rows(spark, rows)).select("element", "total_points").collect()
+    assert sorted(map(tuple, kept)) == [(1, 2), (2, 4)]
+
+
+@pytest.mark.parametrize("dataset", ["tiny", "odd"])
+def test_gameweek_features_have_one_row_per_key(spark, request, dataset):
+    table = features.run_feature_table_by_gameweek(spark, request.getfixturevalue(dataset)).cache()
+    assert table.count() == table.select("player_name", "season", "gameweek").distinct().count() > 0
+
+
+def test_team_form_per_fixture(spark):
+    rows = [
+        {"element": 1, "GW": 1, "fixture": 1, "was_home": True, "total_points": 4},
+        {"element": 2, "GW": 1, "fixture": 1, "was_home": True, "total_points": 2},
+        {"element": 3, "GW": 2, "fixture": 1, "was_home": None, "total_points": 3},
+        {"element": 1, "GW": 1, "fixture": 2, "was_home": True, "total_points": 5, "kickoff_time": "2030-01-01T15:00:00Z"},
+    ]
+    first, second = form.team_fixture_form(staging.stage_gameweeks(raw_rows(spark, rows))).orderBy("fixture_id").collect()
+    assert (first["gameweek"], first["home_away"], first["players_used"], first["team_total_points"]) == (1, "home", 3, 9)
+    assert (first["avg_player_points"], second["team_form_5gw"], second["home_form_10gw"]) == (3.0, 7.0, 7.0)
+    assert second["away_form_10gw"] is None
 
 
 def test_namesakes_share_history_and_team_change_splits_summary(spark):

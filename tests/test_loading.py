@@ -1,5 +1,6 @@
 """Stored raw table, keep-first deduplication and the resumable feed load."""
 
+import contextlib
 import os
 
 import pytest
@@ -40,7 +41,7 @@ def _files(path):
 
 
 @pytest.mark.parametrize("dataset", ["tiny", "odd"])
-def test_resumed_load_equals_one_full_load(spark, request, tmp_path, dataset):
+def test_resumed_load_equals_one_full_load(spark, request, tmp_path, monkeypatch, dataset):
     tables = request.getfixturevalue(dataset)
     lines = read_feed_lines(spark, tables)
     full_out = str(tmp_path / "full")
@@ -49,8 +50,18 @@ def test_resumed_load_equals_one_full_load(spark, request, tmp_path, dataset):
 
     out = str(tmp_path / "resumable")
     # Stop after the first folder, then again after the next one, then finish.
-    resume.resumable_load(spark, lines, out, folders_per_run=1, max_runs=1)
-    resume.resumable_load(spark, lines, out, folders_per_run=1, max_runs=1)
+    write = resume.write_loaded_table
+    for _ in range(2):
+        written = []
+
+        def stop_after_one(*args, **kwargs):
+            if written:
+                raise InterruptedError
+            written.append(write(*args, **kwargs))
+
+        with monkeypatch.context() as m, contextlib.suppress(InterruptedError):
+            m.setattr(resume, "write_loaded_table", stop_after_one)
+            resume.resumable_load(spark, lines, out, folders_per_run=1)
     done = resume.resumable_load(spark, lines, out, folders_per_run=2).toPandas()
     assert_frames_match(done, expected)
 
@@ -73,3 +84,14 @@ def test_new_gameweek_file_only_rewrites_its_folder(spark, tiny, tmp_path):
     done = resume.resumable_load(spark, lines, out).toPandas()
     full, _ = feed.run_load(spark, lines, str(tmp_path / "full"))
     assert_frames_match(done, full.toPandas())
+
+
+def test_files_changed_back_and_folders_removed(spark, tiny, tmp_path):
+    lines = read_feed_lines(spark, tiny)
+    folders = lines.select(F.substring_index("file_path", "/", 2)).distinct().orderBy(F.col("substring_index(file_path, /, 2)"))
+    one, two = (r[0] for r in folders.limit(2).collect())
+    fewer = lines.filter(~F.col("file_path").startswith(one) | (F.col("line_no") < 5))
+    out = str(tmp_path / "feed")
+    for state in (lines, fewer, lines, lines.filter(~F.col("file_path").startswith(two))):
+        loaded = resume.resumable_load(spark, state, out).toPandas()
+        assert_frames_match(loaded, feed.load_history(state, feed.kept_columns(state)).select(*loaded.columns).toPandas())
