@@ -10,7 +10,6 @@ log-likelihoods per word.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -131,12 +130,12 @@ def kneser_ney(texts: list[list[bytes]], toxic: np.ndarray, vocabulary: list[byt
     size = len(words) + 1
     counts = []
     for part in classes:
-        tally: Counter[int] = Counter()
+        found = []
         for text in part:
-            ids = [0, *map(words.__getitem__, text)]
-            tally.update({a * size + b for a, b in zip(ids, ids[1:])})  # once a text: a text may repeat itself
-        keys = np.fromiter(tally.keys(), np.int64, len(tally))
-        counts.append((keys, np.fromiter(tally.values(), np.float64, len(tally))))
+            ids = np.fromiter(map(words.__getitem__, text), np.int64, len(text))
+            found.append(np.unique(np.concatenate([[0], ids[:-1]]) * size + ids if len(ids) else ids))  # once a text: a text may repeat itself
+        keys, times = np.unique(np.concatenate(found), return_counts=True)
+        counts.append((keys, times.astype(np.float64)))
     pairs, at = np.unique(np.concatenate([k for k, _ in counts]), return_inverse=True)
     pairs = pairs[np.bincount(at, np.concatenate([t for _, t in counts])) >= LEAST_SEEN]
     # A word's continuation count is the number of different words before it.
@@ -164,8 +163,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, fit_documents: int =
     ids = sample_ids(labels.filter(~held_out()), "toxic", fit_documents)
     rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").filter("text is not null").collect()
     rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text))
-    texts, toxic = [ascii_lower_words(r.text.encode("utf-8", "replace")) for r in rows], np.array([r.toxic == 1 for r in rows])
-    fits = np.arange(len(rows)) % CALIBRATION_SHARE > 0
+    one_object: dict[bytes, bytes] = {}  # equal words share memory
+    texts = [[one_object.setdefault(w, w) for w in ascii_lower_words(r.text.encode("utf-8", "replace"))] for r in rows]
+    toxic = np.array([r.toxic == 1 for r in rows])
+    del rows
+    fits = np.arange(len(texts)) % CALIBRATION_SHARE > 0
     if any(len(set(toxic[part])) < 2 for part in (fits, ~fits)):
         return None
     fitted = [t for t, f in zip(texts, fits, strict=True) if f]
