@@ -9,6 +9,10 @@ occurs again can hold a repeated window.  Each distinct one of these is sent
 once to the task of its anchor.  There the suffixes are sorted by the
 difference cover modulo 3, and neighbours in that order that share a whole
 window are repeats.
+
+A passage that stands in many documents gives its anchor a different segment
+in each of them.  Segments of such crowded anchors are never brought together:
+their windows are counted by hash, so no task holds the whole group.
 """
 
 from __future__ import annotations
@@ -18,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.common import map_texts, stored
 from pitchside.llm.hashing import part_hashes, running_hash
 from pitchside.llm.suffix_order import suffix_ranks
+from pitchside.operators.joins import broadcast_if_small
 from pitchside.sources.tables import read_table
 
 LENGTH = 200
@@ -33,10 +38,8 @@ PLACE_MASK = np.uint64((1 << 28) - 1)
 
 # Bytes whose suffixes are sorted together; small blocks stay in the processor's cache.
 BLOCK_BYTES = 120_000
-# Anchors with more distinct segments than this are split by the text around them.
+# The windows of anchors with more distinct segments than this are counted one by one.
 CROWDED = 2_000
-# Windows of a crowded anchor that stay together.
-SPLIT_WINDOWS = 16
 
 SEGMENTS = "text_key long, start long, windows long, anchor long, anchor_at long, content long"
 
@@ -133,28 +136,41 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut_pieces(texts, wanted):
     """The pieces of each text that its list of segments asks for, as lists of (meet, content, shift, piece)."""
+    return [[
+        [(s["anchor"], s["content"], 0, text[s["start"]:s["start"] + s["windows"] - 1 + LENGTH]) for s in asked]
+        for text, asked in zip(texts, wanted, strict=True)
+    ]]
+
+
+def _hash_windows(texts, wanted):
+    """For each text, the hashes of all windows of each segment asked for, as lists of (content, hashes)."""
     out = []
     for text, asked in zip(texts, wanted, strict=True):
-        rows, sums = [], None
-        for s in asked:
-            start, windows = s["start"], s["windows"]
-            if not s["crowded"]:
-                rows.append((s["anchor"], s["content"], 0, text[start:start + windows - 1 + LENGTH]))
-                continue
-            # Windows whose anchor stands in the same run of SPLIT_WINDOWS places share all but a few bytes, and meet by those.
-            sums = running_hash(np.frombuffer(text, np.uint8)) if sums is None else sums
-            part = (s["anchor_at"] - np.arange(windows)) // SPLIT_WINDOWS
-            for low, high in runs_of_equal(part):
-                core = (start + s["anchor_at"] - part[low] * SPLIT_WINDOWS, start + s["anchor_at"] - (part[low] + 1) * SPLIT_WINDOWS + 1 + LENGTH)
-                meet = part_hashes(sums, np.array([core[0]]), np.array([core[1]])).view(np.int64)[0]
-                rows.append((int(meet), s["content"], low, text[start + low:start + high - 1 + LENGTH]))
-        out.append(rows)
+        sums = running_hash(np.frombuffer(text, np.uint8))
+        starts = [np.arange(s["start"], s["start"] + s["windows"]) for s in asked]
+        out.append([(s["content"], part_hashes(sums, at, at + LENGTH).view(np.int64).tolist()) for s, at in zip(asked, starts, strict=True)])
     return [out]
 
 
-def runs_of_equal(values: np.ndarray) -> list[tuple[int, int]]:
-    edges = np.flatnonzero(np.diff(values)) + 1
-    return list(zip([0, *edges.tolist()], [*edges.tolist(), len(values)], strict=True))
+def _asked_of(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each text that holds any of the segments, once, with the list of them."""
+    asked = segments.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "anchor", "content")).alias("asked"))
+    return texts.groupBy("text_key").agg(F.first("text").alias("text")).join(asked, "text_key")
+
+
+def _count_windows(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """(content, low, high): ranges of windows that occur again in any of the segments, found by counting hashes."""
+    hashed = map_texts(
+        _asked_of(texts, segments), "found array<struct<content long, hashes array<long>>>", lambda: _hash_windows, keep=(), given=("asked",)
+    )
+    windows = stored(hashed.select(F.inline("found")).select("content", F.posexplode("hashes").alias("shift", "window")), "windows")
+    again = stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("window"), "windows")
+    marked = windows.join(broadcast_if_small(again), "window")
+    # Consecutive windows have the same distance between their shift and their rank.
+    rank = F.row_number().over(Window.partitionBy("content").orderBy("shift"))
+    return marked.select("content", "shift", (F.col("shift") - rank).alias("run")).groupBy("content", "run").agg(
+        F.min("shift").cast("long").alias("low"), (F.max("shift") + 1).cast("long").alias("high")
+    ).drop("run")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -171,17 +187,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         ).select("content", "copies", "at.*"),
         "segments",
     )
-    rivals = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals")).filter("rivals > 1")
-    asked = distinct.join(rivals, "anchor").groupBy("text_key").agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "anchor_at", "content", (F.col("rivals") > CROWDED).alias("crowded"))).alias("asked")
-    )
-    one_each = texts.groupBy("text_key").agg(F.first("text").alias("text")).join(asked, "text_key")
+    rivals = stored(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals")).filter("rivals > 1"), "segments")
+    few, crowded = rivals.filter(F.col("rivals") <= CROWDED), rivals.filter(F.col("rivals") > CROWDED)
     pieces = map_texts(
-        one_each, "pieces array<struct<meet long, content long, shift long, piece binary>>", lambda: _cut_pieces,
+        _asked_of(texts, distinct.join(few, "anchor")), "pieces array<struct<meet long, content long, shift long, piece binary>>", lambda: _cut_pieces,
         keep=(), given=("asked",),
     ).select(F.inline("pieces"))
     meeting = pieces.repartition("meet").sortWithinPartitions("meet", "content", "shift")
     compared = stored(meeting.mapInArrow(_compare, "content long, low long, high long"), "repeats")
+    if not crowded.isEmpty():
+        compared = compared.union(_count_windows(texts, distinct.join(broadcast_if_small(crowded), "anchor")))
 
     # A segment that occurs twice is repeated from end to end.
     whole = distinct.filter("copies > 1").select("content", F.lit(0).cast("long").alias("low"), F.col("windows").alias("high"))

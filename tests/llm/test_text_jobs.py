@@ -75,6 +75,15 @@ def test_repeated_text_against_counting_every_window(docs, monkeypatch, crowded)
     assert by_text(repeated_text.remove_repeated_text(docs).drop("kept")) == sorted(want, key=repr)
 
 
+def test_a_passage_in_many_texts_never_meets_in_one_block(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWDED", 20)
+    monkeypatch.setattr(repeated_text, "suffix_ranks", lambda text: pytest.fail("block too large") if len(text) > 12_000 else suffix_ranks(text))
+    passage = words(60, 20)[:230]
+    docs = spark.createDataFrame([(i, f"{words(40, 100 + i)}|{passage}|{words(40, 900 + i)}") for i in range(300)], "doc_id long, text string")
+    found = repeated_text.remove_repeated_text(docs.coalesce(1)).collect()
+    assert len(found) == 300 and all(passage.encode() not in r.kept and 230 <= r.n_removed <= 232 + 6 for r in found)
+
+
 def test_near_duplicates_against_all_pairs(docs):
     rows = docs.select("doc_id", "text").collect()
     sets = []
