@@ -12,7 +12,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ REMEMBERED_WORDS = 600_000
 
 # The vocabulary's split into words, numbers, marks and white space; pairs are merged only within these.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Tokens that the vocabulary adds to its merges; they stand for themselves wherever they occur in a text.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 
 MEMBER = pa.struct([
     ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
@@ -67,13 +69,14 @@ class Tokenizer:
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
+        self.encode = partial(encoding.encode, allowed_special="all")
         self.after_space, self.at_start = WordIds(self.encode, " "), WordIds(self.encode)
         self.line_end = array("I", self.encode("\n")).tobytes()
 
     def ids(self, text: str) -> bytes:
         """Packed 32-bit ids.  Where single spaces and line ends part all words, each word is encoded once."""
-        if len(text.split()) != text.count(" ") + text.count("\n") + 1:
+        if text.replace("\n", " ").split(" ") != text.split():
             return array("I", self.encode(text)).tobytes()
         lines = []
         for line in text.split("\n"):

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tokenizers
 
 from pitchside.llm import (
     decontamination,
@@ -254,6 +255,16 @@ def test_packing_is_gapless_and_whole(docs):
         assert end <= packing.SEQUENCE_TOKENS
 
 
+def test_token_ids_equal_those_of_the_vocabulary():
+    whole = tokenizers.Tokenizer.from_file(packing.ranks_path().replace(".tiktoken", ".json"))
+    ours = packing.Tokenizer(packing.ranks_path())
+    rng = random.Random(21)
+    parts = ["x", "word", "it's", "12", "é", "--", " ", " ", "\n", "\n", "\t", "\u00a0", "\u3000", "\r\n", "\x1c", "<|endoftext|>"]
+    texts = ["x\u00a0y\u00a0z\n\n\nw", "x \u00a0 y\tz", "one two\nthree <|endoftext|> four"]
+    for text in texts + ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5000)]:
+        assert np.frombuffer(ours.ids(text), "u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_jobs_accept_an_empty_table(spark, docs):
     none = docs.limit(0)
     no_labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
