@@ -145,7 +145,7 @@ def normalise(text: str) -> tuple[str, list[int] | None, list[int] | None]:
 def find_personal_data(text: str) -> tuple[list[Span], list[Span]]:
     """Spans found as they stand, and all spans, disguised ones included; both by start and kind.
 
-    A disguised span that touches a plain one of its kind is left out.
+    A disguised span may overlap a plain one that is only a part of it; both are given.
     """
     base = sorted(detect(text), key=lambda s: (s[0], s[2]))
     plain, starts, ends = normalise(text)
@@ -154,8 +154,7 @@ def find_personal_data(text: str) -> tuple[list[Span], list[Span]]:
     found = detect(plain)
     if starts is not None:
         found = [(starts[a], ends[b - 1], kind) for a, b, kind in found]
-    more = [s for s in found if not any(k == s[2] and a < s[1] and s[0] < b for a, b, k in base)]
-    return base, sorted(base + more, key=lambda s: (s[0], s[2]))
+    return base, sorted({*base, *found}, key=lambda s: (s[0], s[2]))
 
 
 def listed(spans: list[Span]) -> str:

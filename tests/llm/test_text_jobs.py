@@ -236,6 +236,11 @@ def test_masking_keeps_other_columns(docs):
     assert personal_data.mask("write to x@y.org now") == "write to <EMAIL> now"
 
 
+@pytest.mark.parametrize("address", ["alex\u0430nder@example.com", "john [dot] smith@example.com"])  # invented people
+def test_masking_covers_the_disguised_part_of_an_address(address):
+    assert personal_data.mask(f"write to {address} now") == "write to <EMAIL> now"
+
+
 def test_packing_is_gapless_and_whole(docs):
     encode = packing.Tokenizer(packing.ranks_path()).encode
     pieces = packing.pack_documents(docs.filter("doc_id != 3"), packing.ranks_path()).collect()
