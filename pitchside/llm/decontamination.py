@@ -1,7 +1,10 @@
 """Finding benchmark questions in documents, also with other names and numbers in them.
 
 Texts are turned into templates: numbers, units and names become placeholders.
-A document shares a window of words with a question if their templates agree.
+Which words are names depends on how a text is capitalised, so each text has
+three templates: without names, with capitalised words inside a sentence as
+names, and with all capitalised words as names.  A document shares a window of
+words with a question if any of their templates agree there.
 The placeholders' values are then compared: each value of the question must
 stand for one value of the document throughout, and the other way round.
 Everything runs as DataFrame expressions.
@@ -28,26 +31,36 @@ UNITS = (
 )
 NUMBER, UNIT, NAME = "0", "0u", "0n"  # no word of a text can be one of these: numbers become 0, and 0 never has letters
 
+# Capitalised words: those within a sentence, and all of them.
+INNER_NAME, ANY_NAME = r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{L}+", r"(?<!\p{L})\p{Lu}\p{L}+"
+
 
 def plain_words(text: Column) -> Column:
     """Words in lower case; a number with separators is one word, and a number glued to letters is apart from them."""
     return _words(_spaced(text))
 
 
-def template_words(text: Column) -> Column:
-    """The same words with numbers, units after a number and capitalised words within a sentence as placeholders."""
-    named = F.regexp_replace(_spaced(text), r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{L}+", NAME)
+def template_words(text: Column, names: str = ANY_NAME) -> Column:
+    """The same words with numbers, units after a number and what ``names`` matches as placeholders."""
+    spaced = _spaced(text)
+    named = F.regexp_replace(spaced, names, NAME) if names else spaced
     numbered = F.regexp_replace(named, r"\p{N}+(?![\p{N}n])", NUMBER)
     measured = F.regexp_replace(numbered, rf"(?<=0 )(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
     return _words(measured)
 
 
+def templates(text: Column) -> Column:
+    """All templates of a text; they have the same number of words."""
+    return F.array(*[template_words(text, names) for names in ("", INNER_NAME, ANY_NAME)])
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _spaced(text: Column) -> Column:
-    joined = F.regexp_replace(text, r"(?<=\p{N})[.,](?=\p{N})", "")
+    even = F.regexp_replace(text, r"[\s\p{Z}]+", " ")
+    joined = F.regexp_replace(even, r"(?<=\p{N})[.,](?=\p{N})", "")
     return F.regexp_replace(joined, r"(?<=\p{N})(?=\p{L})|(?<=\p{L})(?=\p{N})", " ")
 
 
@@ -72,15 +85,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     repeated rows are reported once.
     """
     items = stored(
-        benchmark.select("item_id", plain_words("text").alias("item_plain"), template_words("text").alias("item_template"))
+        benchmark.select(
+            "item_id", plain_words("text").alias("item_plain"), template_words("text").alias("item_template"),
+            templates("text").alias("item_templates"),
+        )
         .filter(F.size("item_template") >= window_words)
         .dropDuplicates(["item_id"]),
         "benchmark",
     )
-    item_windows = items.select("item_id", F.posexplode(_windows(F.col("item_template"), window_words)).alias("item_at", "window"))
+    item_windows = items.select("item_id", F.explode("item_templates").alias("words")).select(
+        "item_id", F.posexplode(_windows(F.col("words"), window_words)).alias("item_at", "window")
+    ).distinct()
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    windows = texts.select("doc_id", "text_key", F.posexplode(_windows(template_words("text"), window_words)).alias("at", "window"))
+    windows = texts.select("doc_id", "text_key", F.explode(templates("text")).alias("words")).select(
+        "doc_id", "text_key", F.posexplode(_windows(F.col("words"), window_words)).alias("at", "window")
+    )
     found = windows.join(broadcast_if_small(item_windows), "window")
     # A copy of an item lies on one shift: the distance between a word's place in the document and in the item.
     aligned = stored(
@@ -113,7 +133,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
 
 def _slots(window_words: int) -> Column:
     """Values that stand at the same placeholder in the item and in the document, over the windows found."""
-    covered = F.sequence(F.array_min("places"), F.array_max("places") + (window_words - 1))
+    covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + (window_words - 1)))))
     at_placeholder = F.filter(covered, lambda i: F.get("item_template", i).isin(NUMBER, UNIT, NAME))
     return F.transform(
         at_placeholder,

@@ -127,6 +127,22 @@ def test_changed_names_and_numbers_are_still_a_leak(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [2, 3, 4, 5]
 
 
+def test_leaks_with_other_capitals_and_line_breaks(spark):
+    german = "Der Bauer hat im Garten viele Birnen und seine Frau legt jeden Tag einen Korb voll Pflaumen dazu"
+    starts = "Tom has 3 apples. Ann has 5 more of them. Tom eats 2. Ann sells all the others to her friends"
+    docs = spark.createDataFrame(
+        [
+            (1, german.lower()), (2, german.replace(" ", "\n")), (3, german.replace(" Frau", "\n\nFrau").replace("Birnen", " Kirschen")),
+            (4, starts.replace("Tom", "Jim").replace("Ann", "Eve").replace("3", "7")), (5, starts.lower()), (6, words(60, 30)),
+        ],
+        "doc_id long, text string",
+    )
+    benchmark = spark.createDataFrame([(1, german), (2, starts)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert set(found) == {(1, 1), (2, 1), (3, 1), (4, 2), (5, 2)}
+    assert all(r.n_windows == r.item_windows for r in found.values())
+
+
 def test_license_phrases_and_notices(spark):
     docs = spark.createDataFrame(
         [
