@@ -43,21 +43,28 @@ DIGIT_WORDS = {
     for digit, word in enumerate(words.split())
 }
 _DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
-# Ends of host names after which a plain "at ... dot ..." is taken for an address.
+SPELLED = {**DIGIT_WORDS, "plus": "+", "dot": "."}
+# Ends of host names after which any plain "at ... dot ..." is taken for an address.
 HOST_ENDS = "com|org|net|edu|gov|info|biz|io|de|fr|es|uk|eu|it|nl|ch|at|us|ca"
+# Before other ends, these words are no host: "look at the dot product".
+NO_HOST = "the|a|an|this|that|each|every|one"
 # Cheap signs that a text may hold a disguise at all.
 BOXED = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]")
-LEAST_DIGIT_WORDS = 7
+PLUS_NUMBER = re.compile(r"plus[\s-]+[0-9]")
+_NUMBER = rf"(?:{_DIGIT}|[0-9]+)\b"
+_DOT = r"(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*)"
+_PLUS = r"(?:\bplus|\+)[\s-]+"
+_NEXT = rf"(?:(?:{_DOT}|\.|[\s,-]+){_NUMBER})"
 DISGUISE = re.compile(
     rf"""
-    (?P<digits>(?:\bplus[\s-]+)?\b{_DIGIT}(?:[\s,-]+{_DIGIT}){{{LEAST_DIGIT_WORDS - 1},}}\b)
+    (?P<digits>{_PLUS}{_NUMBER}{_NEXT}*|\b{_NUMBER}{_NEXT}+)
     | \s*[\[({{<]\s*(?P<boxed>at|dot)\s*[\])}}>]\s*
-    | (?P<at>\s+at\s+)(?=(?:[a-z0-9-]+\s+dot\s+)+(?:{HOST_ENDS})\b)
-    | (?P<dot>\s+dot\s+)(?=(?:[a-z0-9-]+\s+dot\s+)*(?:(?:{HOST_ENDS})\b|[0-9])|[a-z0-9_-]+\s+at\s+[a-z0-9-]+\s+dot\s)
+    | (?P<at>\s+at\s+)(?=(?:[a-z0-9-]+\s+dot\s+)+(?:{HOST_ENDS})\b|(?!(?:{NO_HOST})\s)(?:[a-z0-9-]+\s+dot\s+)+[a-z]{{2,}}\b)
+    | (?P<dot>\s+dot\s+)(?=[a-z0-9])
     """,
     re.IGNORECASE | re.VERBOSE,
 )
-DIGIT_OR_PLUS = re.compile(rf"plus|{_DIGIT}", re.IGNORECASE)
+DIGIT_PART = re.compile(rf"[0-9.+]+|plus|dot|{_DIGIT}", re.IGNORECASE)
 
 Span = tuple[int, int, int]  # start, end, place in KINDS
 
@@ -100,9 +107,19 @@ def plain_character(ch: str) -> str:
 def may_be_disguised(text: str) -> bool:
     """Whether the slower search for disguises can find anything."""
     lower = text.lower()
-    words = lower.replace(",", " ").replace("-", " ").split()
-    digits = bytes(map(DIGIT_WORDS.__contains__, words))  # a 1 for each word that spells a digit
-    return b"\1" * (LEAST_DIGIT_WORDS - 1) in digits or "dot" in words or BOXED.search(lower) is not None
+    bare = lower
+    for mark in ",-.;:!?()":
+        bare = bare.replace(mark, " ")
+    words = bare.split()
+    if "dot" in words or BOXED.search(lower) or PLUS_NUMBER.search(lower):
+        return True
+    spelled = bytes(map(DIGIT_WORDS.__contains__, words))  # a 1 for each word that spells a digit
+    at = spelled.find(1)
+    while at >= 0:
+        if any(w in SPELLED or w.isdigit() for w in (*words[max(at - 1, 0):at], *words[at + 1:at + 2])):
+            return True
+        at = spelled.find(1, at + 1)
+    return False
 
 
 def normalise(text: str) -> tuple[str, list[int] | None, list[int] | None]:
@@ -127,10 +144,20 @@ def normalise(text: str) -> tuple[str, list[int] | None, list[int] | None]:
     for m in DISGUISE.finditer(text):
         copy(m.start())
         if m["digits"]:
-            for word in DIGIT_OR_PLUS.finditer(text, m.start(), m.end()):
-                out.append(DIGIT_WORDS.get(word[0].lower(), "+"))
-                starts.append(word.start())
-                ends.append(word.end())
+            figures_end = None  # where the part before ended, if it was in figures
+            for part in DIGIT_PART.finditer(text, m.start(), m.end()):
+                if part[0][0] in "0123456789.+":
+                    # What stands between two numbers in figures stays.
+                    first = part.start() if figures_end is None else figures_end
+                    figures_end = part.end()
+                    out.append(text[first:figures_end])
+                    starts.extend(range(first, figures_end))
+                    ends.extend(range(first + 1, figures_end + 1))
+                else:
+                    figures_end = None
+                    out.append(SPELLED.get(part[0].lower(), "?"))  # odd letters that only match without case
+                    starts.append(part.start())
+                    ends.append(part.end())
         else:
             out.append("@" if m["at"] or (m["boxed"] or "").lower() == "at" else ".")
             starts.append(m.start())

@@ -237,6 +237,9 @@ def test_toxicity_on_held_out_texts():
         ("jane [at] host [dot] example [dot] com", ["email"]),
         ("jоhn@exаmple.com", ["email"]),
         ("call plus four nine one seven zero one two three four five six", ["phone"]),
+        ("call plus 49 one seven zero 123 four five six.", ["phone"]),
+        ("host one nine two dot one six eight dot one dot one", ["ip"]),
+        ("anna at posten dot se", ["email"]), ("rows 10, 20, one, 30 and two", []),
         ("look at the dot product", []), ("", []),
     ],
 )
