@@ -35,12 +35,14 @@ PHRASES_PER_LANGUAGE = 2000
 # Size of the filter of pairs in bits.  A fuller one lets more rare pairs through to be counted, never fewer.
 FILTER_BITS = 1 << 26
 # Pairs that a task counts together before it passes them on.
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 2_000_000
 TEXTS_AT_ONCE = 500
+# Rows that a task hands over together.
+ROWS_AT_ONCE = 50_000
 
 # A container with more phrases than this bursts; a task with more spills.
 CONTAINER_PHRASES = 5_000
-TASK_PHRASES = 1_000_000
+TASK_PHRASES = 300_000
 ID_BITS = 21
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -80,17 +82,19 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[PieceWords | str
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(held):
         pairs, times = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(times)], names=["pair", "times"])
+        for first in range(0, len(pairs), ROWS_AT_ONCE):
+            part = slice(first, first + ROWS_AT_ONCE)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[part].view(np.int64)), pa.array(times[part])], names=["pair", "times"])
 
     held, size = [], 0
     for _, piece_words in _by_language(batches):
         held.append(piece_words.pairs[piece_words.linked])
         size += len(held[-1])
         if size >= PAIRS_AT_ONCE:
-            yield counted(held)
+            yield from counted(held)
             held, size = [], 0
     if held:
-        yield counted(held)
+        yield from counted(held)
 
 
 class PairFilter:
@@ -187,22 +191,23 @@ class PhraseTrie:
 def _count_phrases(pair_filter, task_phrases: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(lang, found):
-            phrases, sizes, times = zip(*found, strict=True) if found else ((), (), ())
-            columns = [pa.array([lang] * len(found), pa.string()), pa.array(phrases, pa.binary()), pa.array(sizes, pa.int32()), pa.array(times, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "times"])
+            for first in range(0, len(found), ROWS_AT_ONCE):
+                phrases, sizes, times = zip(*found[first:first + ROWS_AT_ONCE], strict=True)
+                columns = [pa.array([lang] * len(phrases)), pa.array(phrases, pa.binary()), pa.array(sizes, pa.int32()), pa.array(times, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "times"])
 
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
         for lang, piece_words in _by_language(batches):
             tries[lang].add(piece_words.words(), piece_words.linked & pair_filter.value.has(piece_words.pairs))
             if tries[lang].full(1 << (ID_BITS - 1)):
-                yield rows(lang, tries[lang].spill(0))
+                yield from rows(lang, tries[lang].spill(0))
             while sum(map(len, tries.values())) > task_phrases:
                 largest = max(tries, key=lambda x: len(tries[x]))
                 # Single words alone may fill the room; then everything goes.
                 keep = len(tries[largest]) // 2
-                yield rows(largest, tries[largest].spill(keep if keep > len(tries[largest].ids) else 0))
+                yield from rows(largest, tries[largest].spill(keep if keep > len(tries[largest].ids) else 0))
         for lang, trie in tries.items():
-            yield rows(lang, trie.spill(0))
+            yield from rows(lang, trie.spill(0))
 
     return run
 
