@@ -7,8 +7,9 @@ word.  When a task holds too many phrases, its largest subtrees are written out
 as sorted runs and forgotten.  The runs of all tasks are then merged, each
 range of phrases in one task.
 
-Most phrases are rare and can't become candidates.  A first pass finds the
-word pairs that may be frequent; the trie takes only phrases made of those.
+Most phrases are rare and can't become candidates.  Two passes with hashes find
+the word pairs, then the longer phrases, that may be frequent; the trie takes
+only those and tells their true counts.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ SAME_USE_PERCENT = 80
 SCORE_SCALE = 2_000_000
 PHRASES_PER_LANGUAGE = 2000
 
-# Size of the filter of pairs in bits.  A fuller one lets more rare pairs through to be counted, never fewer.
+# Size of the filter of phrases in bits.  A fuller one lets more rare phrases through to be counted, never fewer.
 FILTER_BITS = 1 << 26
-# Pairs that a task counts together before it passes them on.
-PAIRS_AT_ONCE = 2_000_000
+# Hashed phrases that a task counts together before it passes them on.
+KEYS_AT_ONCE = 2_000_000
 TEXTS_AT_ONCE = 500
 # Rows that a task hands over together.
 ROWS_AT_ONCE = 50_000
@@ -59,11 +60,23 @@ class PieceWords:
         data = np.frombuffer(self.text, np.uint8)
         edges = np.flatnonzero(np.diff(np.concatenate([[True], IS_GAP[data], [True]])))
         starts = edges[::2]
-        hashes = part_hashes(running_hash(data), starts, edges[1::2])
+        self.hashes = part_hashes(running_hash(data), starts, edges[1::2])
         piece = np.cumsum(data == 10)[starts] if len(starts) else starts
-        self.linked = piece[1:] == piece[:-1]
-        salt = part_hashes(running_hash(np.frombuffer(lang.encode(), np.uint8)), np.array([0]), np.array([len(lang.encode())]))
-        self.pairs = mixed(hashes[:-1] * np.uint64(3) + hashes[1:] + salt)
+        self.pairs = np.flatnonzero(piece[1:] == piece[:-1])
+        self.salt = part_hashes(running_hash(np.frombuffer(lang.encode(), np.uint8)), np.array([0]), np.array([len(lang.encode())]))
+
+    def phrases(self, likely: PhraseFilter) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The starts and keys of the phrases of each size, from two words up, that are likely or whose parts are."""
+        at = self.pairs
+        keys = mixed(self.hashes[at] * np.uint64(3) + self.hashes[at + 1] + self.salt)
+        for size in range(2, LONGEST + 1):
+            if size <= likely.longest:
+                found = likely.has(keys)
+                at, keys = at[found], keys[found]
+            yield size, at, keys
+            follows = np.flatnonzero(np.diff(at) == 1)
+            at = at[follows]
+            keys = mixed(keys[follows] * np.uint64(5) + self.hashes[at + size])
 
     def words(self) -> list[bytes]:
         return self.text.split()
@@ -79,49 +92,53 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[PieceWords | str
             yield from ((lang, PieceWords(lang, found)) for lang, found in texts.items())
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_keys(likely, sizes: range):
+    """Counts the keys of the phrases of some sizes."""
     def counted(held):
-        pairs, times = np.unique(np.concatenate(held), return_counts=True)
-        for first in range(0, len(pairs), ROWS_AT_ONCE):
+        keys, times = np.unique(np.concatenate(held), return_counts=True)
+        for first in range(0, len(keys), ROWS_AT_ONCE):
             part = slice(first, first + ROWS_AT_ONCE)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[part].view(np.int64)), pa.array(times[part])], names=["pair", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(times[part])], names=["key", "times"])
 
-    held, size = [], 0
-    for _, piece_words in _by_language(batches):
-        held.append(piece_words.pairs[piece_words.linked])
-        size += len(held[-1])
-        if size >= PAIRS_AT_ONCE:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for _, piece_words in _by_language(batches):
+            held += [keys for size, _, keys in piece_words.phrases(likely.value) if size in sizes]
+            if sum(map(len, held)) >= KEYS_AT_ONCE:
+                yield from counted(held)
+                held = []
+        if held:
             yield from counted(held)
-            held, size = [], 0
-    if held:
-        yield from counted(held)
+
+    return run
 
 
-class PairFilter:
-    """A Bloom filter: has every pair put in, and a few others."""
+class PhraseFilter:
+    """A Bloom filter of phrases of up to ``longest`` words: has every key put in, and a few others."""
 
     def __init__(self, bits: int = FILTER_BITS):
-        self.bits = bits
+        self.bits, self.longest = bits, 1
         self.words = np.zeros(bits // 64, np.int64)
 
-    def spots(self, pair) -> tuple:
-        """The two places of a pair, which may be a column or an array."""
-        if isinstance(pair, np.ndarray):
-            return pair & np.uint64(self.bits - 1), (pair >> np.uint64(32)) & np.uint64(self.bits - 1)
-        return pair.bitwiseAND(self.bits - 1), F.shiftrightunsigned(pair, 32).bitwiseAND(self.bits - 1)
+    def spots(self, key) -> tuple:
+        """The two places of a key, which may be a column or an array."""
+        if isinstance(key, np.ndarray):
+            return key & np.uint64(self.bits - 1), (key >> np.uint64(32)) & np.uint64(self.bits - 1)
+        return key.bitwiseAND(self.bits - 1), F.shiftrightunsigned(key, 32).bitwiseAND(self.bits - 1)
 
-    def fill(self, pairs: DataFrame) -> PairFilter:
-        """Puts in the column ``pair``; what reaches the driver is no larger than the filter."""
-        spot = F.explode(F.array(*self.spots(F.col("pair")))).alias("spot")
-        marks = pairs.select(spot).groupBy(F.expr("spot div 64").alias("word")).agg(
+    def fill(self, keys: DataFrame, longest: int) -> PhraseFilter:
+        """Puts in the column ``key``; what reaches the driver is no larger than the filter."""
+        spot = F.explode(F.array(*self.spots(F.col("key")))).alias("spot")
+        marks = keys.select(spot).groupBy(F.expr("spot div 64").alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(spot % 64 as int))")).alias("marks")
         ).toArrow()
-        self.words[marks["word"].to_numpy()] = marks["marks"].to_numpy()
+        self.words[marks["word"].to_numpy()] |= marks["marks"].to_numpy()
+        self.longest = longest
         return self
 
-    def has(self, pairs: np.ndarray) -> np.ndarray:
-        found = np.ones(len(pairs), bool)
-        for spot in self.spots(pairs):
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        found = np.ones(len(keys), bool)
+        for spot in self.spots(keys):
             found &= (self.words.view(np.uint64)[spot >> np.uint64(6)] >> (spot & np.uint64(63))) & np.uint64(1) > 0
         return found
 
@@ -142,23 +159,19 @@ class PhraseTrie:
     def __len__(self) -> int:
         return len(self.ids) + sum(map(len, self.containers.values()))
 
-    def add(self, words: list[bytes], linked: np.ndarray) -> None:
-        """Counts every phrase whose neighbours are all ``linked`` (one flag for each word and the next)."""
+    def add(self, words: list[bytes], phrases: Iterator[tuple[int, np.ndarray]]) -> None:
+        """Counts each word, and the phrases of each size that start at the given words."""
         known = self.ids
-        ids = np.array([known.setdefault(w, len(known)) for w in words] + [0] * LONGEST, np.int64)
+        ids = np.array([known.setdefault(w, len(known)) for w in words], np.int64)
         more = len(known) - len(self.singles)
-        self.singles = np.concatenate([self.singles, np.zeros(more, np.int64)]) + np.bincount(ids[:len(words)], minlength=len(known))
+        self.singles = np.concatenate([self.singles, np.zeros(more, np.int64)]) + np.bincount(ids, minlength=len(known))
         self.burst = np.concatenate([self.burst, np.zeros(more, bool)])
-        at = np.flatnonzero(linked)
-        rest = np.zeros(len(at), np.int64)
-        for k in range(1, LONGEST):
-            rest |= ids[at + k] << (ID_BITS * (LONGEST - 1 - k))
+        for size, at in phrases:
             first, second = ids[at], ids[at + 1]
             path = np.where(self.burst[first], first | second << ID_BITS, first)
+            rest = sum(ids[at + k] << (ID_BITS * (LONGEST - 1 - k)) for k in range(1, size))
             for p, r in zip(path.tolist(), rest.tolist(), strict=True):
                 self.containers[p][r] += 1
-            goes_on = np.append(linked, [False] * LONGEST)[at + k]
-            at, rest = at[goes_on], rest[goes_on]
         for path in [p for p, held in self.containers.items() if len(held) > self.limit and p < 1 << ID_BITS]:
             self.burst[path] = True
             for r, times in self.containers.pop(path).items():
@@ -188,7 +201,7 @@ class PhraseTrie:
         return sorted(run)
 
 
-def _count_phrases(pair_filter, task_phrases: int):
+def _count_phrases(likely, task_phrases: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(lang, found):
             for first in range(0, len(found), ROWS_AT_ONCE):
@@ -198,7 +211,7 @@ def _count_phrases(pair_filter, task_phrases: int):
 
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
         for lang, piece_words in _by_language(batches):
-            tries[lang].add(piece_words.words(), piece_words.linked & pair_filter.value.has(piece_words.pairs))
+            tries[lang].add(piece_words.words(), ((size, at) for size, at, _ in piece_words.phrases(likely.value)))
             if tries[lang].full(1 << (ID_BITS - 1)):
                 yield from rows(lang, tries[lang].spill(0))
             while sum(map(len, tries.values())) > task_phrases:
@@ -218,10 +231,12 @@ def count_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, task_phrases:
     The empty phrase has the number of all words of the language.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    pairs = texts.mapInArrow(_count_pairs, "pair long, times long")
-    frequent = pairs.groupBy("pair").agg(F.sum("times").alias("times")).filter(F.col("times") >= least_count)
-    pair_filter = docs.sparkSession.sparkContext.broadcast(PairFilter().fill(frequent))
-    runs = stored(texts.mapInArrow(_count_phrases(pair_filter, task_phrases), "lang string, phrase binary, words int, times long"), "phrase_runs")
+    share = docs.sparkSession.sparkContext.broadcast
+    phrase_filter = PhraseFilter()
+    for sizes in (range(2, 3), range(3, LONGEST + 1)):
+        keys = texts.mapInArrow(_count_keys(share(phrase_filter), sizes), "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+        phrase_filter.fill(keys.filter(F.col("times") >= least_count), longest=sizes[-1])
+    runs = stored(texts.mapInArrow(_count_phrases(share(phrase_filter), task_phrases), "lang string, phrase binary, words int, times long"), "phrase_runs")
     merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("times").alias("times"))
     totals = runs.filter("words = 1").groupBy("lang").agg(F.sum("times").alias("times"))
     counted = merged.filter(F.col("times") >= least_count).union(

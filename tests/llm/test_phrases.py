@@ -77,7 +77,8 @@ def test_trie_bursts_and_spills_whole_subtrees():
         for size in (2, 3, 4):
             if a + size <= len(words) and linked[a:a + size - 1].all():
                 want[tuple(words[a:a + size])] += 1
-    trie.add(words, linked)
+    starts = lambda size: np.array([a for a in range(len(words) - size + 1) if linked[a:a + size - 1].all()])
+    trie.add(words, [(size, starts(size)) for size in (2, 3, 4)])
     assert trie.burst.any() and max(map(len, trie.containers.values())) < len(want) / 3
     part = trie.spill(len(trie) // 2)
     rest = trie.spill(0)
@@ -86,8 +87,8 @@ def test_trie_bursts_and_spills_whole_subtrees():
     assert all(len(p.split()) == size for p, size, _ in part + rest)
 
 
-def test_pair_filter_keeps_every_pair_put_in(spark):
-    pairs = np.random.default_rng(5).integers(-2**63, 2**63, 3000)
-    held = phrases.PairFilter(1 << 16).fill(spark.createDataFrame([(int(p),) for p in pairs[:1000]], "pair long"))
-    found = held.has(pairs.view(np.uint64))
+def test_filter_keeps_every_key_put_in(spark):
+    keys = np.random.default_rng(5).integers(-2**63, 2**63, 3000)
+    held = phrases.PhraseFilter(1 << 16).fill(spark.createDataFrame([(int(k),) for k in keys[:1000]], "key long"), longest=2)
+    found = held.has(keys.view(np.uint64))
     assert found[:1000].all() and found[1000:].mean() < 0.05
