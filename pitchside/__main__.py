@@ -23,7 +23,9 @@ def jobs() -> dict:
         form,
         marts,
         model,
+        next_opponent,
         opponents,
+        players,
         profiling,
         quality,
         reconstruction,
@@ -35,7 +37,7 @@ def jobs() -> dict:
     from pitchside.streaming import revisions as revision_stream
 
     modules = [
-        staging, form, benchmarks, summary, features, marts, quality, opponents, profiling, model,
+        staging, form, benchmarks, summary, features, marts, quality, opponents, next_opponent, players, profiling, model,
         reconstruction, corrections, feed, resume, ingest, team_totals, live_form, revision_stream,
     ]
     found = {}

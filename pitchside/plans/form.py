@@ -146,8 +146,8 @@ def team_form(staged: DataFrame) -> DataFrame:
     return team_form_from_totals(team_gameweek_totals(appearances(staged)))
 
 
-def team_fixture_form(staged: DataFrame) -> DataFrame:
-    """Team totals per fixture with rolling form over fixtures.
+def team_fixture_form(staged: DataFrame, *extra: str) -> DataFrame:
+    """Team totals per fixture with rolling form over fixtures; ``extra`` may add ``kickoff_time``.
 
     Rows of one fixture may disagree on gameweek, venue or result; the value
     that most of them have counts, and an unknown venue only if there is no other.
@@ -186,6 +186,7 @@ def team_fixture_form(staged: DataFrame) -> DataFrame:
         F.avg("team_goals_conceded").over(w5).alias("defense_weakness_5gw"),
         at("home").alias("home_form_10gw"),
         at("away").alias("away_form_10gw"),
+        *extra,
     )
 
 

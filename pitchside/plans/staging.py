@@ -35,8 +35,8 @@ def require_keys(raw: DataFrame) -> DataFrame:
     return raw.filter(cond)
 
 
-def stage_gameweeks(raw: DataFrame) -> DataFrame:
-    """Cleaned rows: renamed keys, zero-filled statistics, venue, flags, band and result."""
+def stage_gameweeks(raw: DataFrame, *extra: str) -> DataFrame:
+    """Cleaned rows: renamed keys, zero-filled statistics, venue, flags, band and result; then ``extra`` raw columns."""
     minutes = zero_fill("minutes")
     return require_keys(raw).select(
         F.col("name").alias("player_name"),
@@ -62,6 +62,7 @@ def stage_gameweeks(raw: DataFrame) -> DataFrame:
         flag_below("total_points", 0).alias("has_negative_points"),
         appearance_type(minutes).alias("appearance_type"),
         match_result("was_home", "team_h_score", "team_a_score").alias("match_result"),
+        *extra,
     )
 
 
