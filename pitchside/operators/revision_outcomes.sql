@@ -1,4 +1,4 @@
--- Per distinct revision: copies, outcome and whether it arrived after a revision it beats.
+-- Per distinct revision: copies, outcome and whether it arrived after a revision that beats it.
 WITH copies AS (
     SELECT revision_id, COUNT(*)::BIGINT AS copies, ANY_VALUE(element) AS element, ANY_VALUE(fixture) AS fixture,
            ANY_VALUE(revision) AS revision, ANY_VALUE(revised_at) AS revised_at, ANY_VALUE(received_at) AS received_at
@@ -10,8 +10,8 @@ ranked AS (
            EXISTS (
                SELECT 1 FROM copies o
                WHERE o.element = c.element AND o.fixture = c.fixture
-                 AND (o.revision, o.revised_at, o.revision_id) < (c.revision, c.revised_at, c.revision_id)
-                 AND o.received_at > c.received_at
+                 AND (o.revision, o.revised_at, o.revision_id) > (c.revision, c.revised_at, c.revision_id)
+                 AND o.received_at < c.received_at
            ) AS arrived_late
     FROM copies c
 ),

@@ -97,22 +97,6 @@ def unquote(field: Column) -> Column:
     return F.when(value == "", F.lit(None)).otherwise(value)
 
 
-def read_csv_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read ``<root>/<league>/<season>/gws/*.csv`` as a table of lines.
-
-    Each file is read whole (``wholetext``), so its lines can be numbered;
-    files hold one league-season, which bounds a task's input.  ``file_path``
-    is the path below ``root``.  Fields spanning line breaks are not supported,
-    as in the line table itself.
-    """
-    files = spark.read.text(f"{root.rstrip('/')}/*/*/gws/*.csv", wholetext=True)
-    path = F.array_join(F.slice(F.split(F.col("_metadata.file_path"), "/"), -4, 4), "/")
-    text = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return files.select(path.alias("file_path"), F.posexplode(F.split(text, r"\r?\n")).alias("pos", "line")).select(
-        "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
-
-
 def with_file_info(df: DataFrame) -> DataFrame:
     """Add league, season, kind ('merged', 'gameweek' or 'other') and gameweek number from ``file_path``."""
     parts = F.split("file_path", "/")
@@ -353,11 +337,6 @@ def run_load(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame
     return stored, summary
 
 
-def load_csv_tree(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Load a tree of feed CSV files into the stored table at ``out``; return it and its summary."""
-    return run_load(spark, read_csv_tree(spark, root), out)
-
-
 def run_discover_gameweeks(spark: SparkSession, tables: str) -> DataFrame:
     return discover_gameweeks(read_feed_lines(spark, tables))
 

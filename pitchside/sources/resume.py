@@ -4,11 +4,11 @@ Work is tracked per league-season folder.  Each folder has a fingerprint
 (line count and an order-independent hash of its lines) computed by one
 aggregate over the feed.  A manifest beside the stored table records the
 fingerprint and column set of every folder already stored.  A run loads only
-folders whose latest record differs from the feed, replaces
-exactly their season-league partitions (dynamic partition overwrite, which
-commits each partition folder whole), and records them afterwards.  A folder
-that was written but not yet recorded is simply redone, and a rerun with no
-new files finds nothing to do.  When a folder has left the feed, or the column
+folders whose latest record differs from the feed.  It records them as open,
+replaces exactly their season-league partitions (dynamic partition overwrite,
+which commits each partition folder whole), and records what it stored.  A folder
+that was left open is simply redone, and a rerun with no new files finds
+nothing to do.  When a folder has left the feed, or the column
 set has changed, the whole table is loaded anew.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from hashlib import sha256
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators.joins import broadcast_if_small
@@ -32,6 +32,8 @@ from pitchside.sources.feed import (
 from pitchside.sources.tables import read_feed_lines
 
 FOLDER = ["league", "season"]
+# Stands for the fingerprint of a folder while it is being stored.
+OPEN = "open"
 
 
 def folder_fingerprints(lines: DataFrame) -> DataFrame:
@@ -79,6 +81,24 @@ def must_start_over(spark: SparkSession, lines: DataFrame, manifest: str, column
     return not stale.isEmpty()
 
 
+def record_folders(spark: SparkSession, manifest: str, rows: list[tuple], mode: str = "append") -> None:
+    """Add (league, season, fingerprint, columns) records to the manifest."""
+    records = spark.createDataFrame(rows, "league string, season string, fingerprint string, columns string")
+    records.withColumn("recorded_at", F.current_timestamp()).write.mode(mode).parquet(manifest)
+
+
+def replace_folders(rows: DataFrame, out: str, folders: list[tuple[str, str]], full_replace: bool) -> None:
+    """Replace the partitions of some (league, season) folders, also of those that have no rows any more."""
+    seen = Observation()
+    counted = rows.observe(seen, F.collect_set(F.struct("league", "season")).alias("folders"))
+    write_loaded_table(counted, out, dynamic=not full_replace)
+    left = {(r["league"], r["season"]) for r in seen.get["folders"]}
+    empty = rows.sparkSession.createDataFrame([], rows.drop(*FOLDER).schema)
+    for league, season in set(folders) - left:
+        # Overwriting by partition leaves a partition alone that the new rows don't mention.
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{out}/season={season}/league={league}")
+
+
 def resumable_load(spark: SparkSession, lines: DataFrame, out: str, folders_per_run: int | None = None) -> DataFrame:
     """Bring the stored table at ``out`` up to date with the feed and return it.
 
@@ -103,12 +123,10 @@ def resumable_load(spark: SparkSession, lines: DataFrame, out: str, folders_per_
             *lines.columns
         )
         full_replace = start_over and run == 0
-        write_loaded_table(load_history(chunk_lines, columns), out, dynamic=not full_replace)
-        record = spark.createDataFrame(
-            [(r["league"], r["season"], r["fingerprint"], r["columns"]) for r in chunk],
-            "league string, season string, fingerprint string, columns string",
-        ).withColumn("recorded_at", F.current_timestamp())
-        record.write.mode("overwrite" if full_replace else "append").parquet(manifest)
+        record_folders(spark, manifest, [(r["league"], r["season"], OPEN, r["columns"]) for r in chunk])
+        replace_folders(load_history(chunk_lines, columns), out, [(r["league"], r["season"]) for r in chunk], full_replace)
+        stored = [(r["league"], r["season"], r["fingerprint"], r["columns"]) for r in chunk]
+        record_folders(spark, manifest, stored, mode="overwrite" if full_replace else "append")
     return read_loaded_table(spark, out, columns)
 
 

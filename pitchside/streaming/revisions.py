@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.revisions import KEY, REVISED, apply_winners, priority
 from pitchside.schema import RAW_COLUMNS, RAW_SCHEMA
+from pitchside.session import fresh_folder
 from pitchside.sources.tables import write_raw_table
 from pitchside.streaming.common import read_batches, read_stream, run_until_caught_up, stream_folder, write_batch
 
@@ -64,6 +65,7 @@ def run_streaming_revision_upsert(spark: SparkSession, tables: str) -> DataFrame
     root = tables.rstrip("/")
     source = f"{root}/point_revisions.parquet"
     folder = stream_folder(spark, "revision_upsert", source)
-    base = f"{folder}/base"
+    # A folder of its own, so the table of an earlier run stays readable.
+    base = fresh_folder(spark, "uncorrected_raw")
     write_raw_table(spark.read.parquet(f"{root}/player_gameweeks.parquet").select(*RAW_COLUMNS), base)
     return stream_revisions(spark, base, source, folder)

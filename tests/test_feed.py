@@ -8,7 +8,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from pitchside.sources import feed
+from pitchside.sources import csv_folder, feed
 from tests.conftest import assert_frames_match
 
 INT_RE = re.compile(r"^\s*[+-]?\d+\s*$")
@@ -148,11 +148,38 @@ def test_quoted_fields_and_padding(spark):
     assert bad == {3: "padded", 4: "dropped"}
 
 
-def test_csv_tree_reads_back_as_the_line_table(spark, tiny, tmp_path):
-    lines = pd.read_parquet(os.path.join(tiny, "feed_lines.parquet"))
-    for path, group in lines.groupby("file_path"):
-        target = tmp_path / path
-        target.parent.mkdir(parents=True, exist_ok=True)
-        target.write_text("\n".join(group.sort_values("line_no")["line"]) + "\n", encoding="utf-8")
-    back = feed.read_csv_tree(spark, str(tmp_path)).toPandas()
-    assert_frames_match(back, lines[["file_path", "line_no", "line"]])
+def test_csv_folder_reads_back_as_the_line_table(spark, tiny, tmp_path):
+    lines = feed.read_feed_lines(spark, tiny)
+    csv_folder.write_csv_folder(lines, str(tmp_path))
+    for path, group in lines.toPandas().groupby("file_path"):
+        assert (tmp_path / path).read_text(encoding="utf-8") == "\n".join(group.sort_values("line_no")["line"]) + "\n"
+    assert_frames_match(csv_folder.read_csv_folder(spark, str(tmp_path)).toPandas(), lines.toPandas())
+
+
+@pytest.mark.parametrize("dataset", ["tiny", "odd"])
+def test_loaded_csv_folder_equals_the_loaded_feed(spark, request, dataset):
+    tables = request.getfixturevalue(dataset)
+    assert_frames_match(csv_folder.run_load_csv_folder(spark, tables).toPandas(), feed.run_load_history(spark, tables).toPandas())
+
+
+def test_large_csv_files_are_split_and_other_files_ignored(spark, tmp_path):
+    root, out = tmp_path / "csv", str(tmp_path / "out")
+    folder = root / "Ü+ 1" / "2020-21" / "gws"
+    folder.mkdir(parents=True)
+    rows = [f'{k},"Name, {k}",T{k % 7},{k % 38 + 1}' for k in range(20_000)]
+    (folder / "merged_gw.csv").write_text("\r\n".join(["element,name,team,GW", *rows]), encoding="utf-8")
+    (folder / "cleaned_players.csv").write_text("first_name\nx\n")
+    (folder / "gw39.csv").write_text("other\nx\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    try:
+        lines = csv_folder.read_csv_folder(spark, str(root))
+        assert len(lines.inputFiles()) > 1  # each task stored the lines it read
+        assert [r.line for r in lines.orderBy("line_no").collect()] == ["element,name,team,GW", *rows]
+        loaded = csv_folder.load_csv_folder(spark, str(root), out)
+        assert loaded.count() == 20_000 and set(loaded.columns) == {"element", "name", "team", "GW", "season", "league"}
+        assert {tuple(r) for r in loaded.select("league", "name", "GW").limit(5).collect()} <= {("Ü+ 1", f"Name, {k}", k % 38 + 1) for k in range(20_000)}
+        (folder / "gw7.csv").write_text("element,name,team\n1,N,T\n")
+        (folder / "merged_gw.csv").unlink()
+        assert [r.GW for r in csv_folder.load_csv_folder(spark, str(root), out).collect()] == [7]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

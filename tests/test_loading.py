@@ -95,3 +95,29 @@ def test_files_changed_back_and_folders_removed(spark, tiny, tmp_path):
     for state in (lines, fewer, lines, lines.filter(~F.col("file_path").startswith(two))):
         loaded = resume.resumable_load(spark, state, out).toPandas()
         assert_frames_match(loaded, feed.load_history(state, feed.kept_columns(state)).select(*loaded.columns).toPandas())
+
+
+def test_folder_without_data_lines_and_a_stop_before_recording(spark, tiny, tmp_path, monkeypatch):
+    lines = read_feed_lines(spark, tiny)
+    one = lines.select(F.substring_index("file_path", "/", 2)).first()[0]
+    only_headers = lines.filter(~F.col("file_path").startswith(one) | (F.col("line_no") == 1))
+    shorter = lines.filter(~F.col("file_path").startswith(one) | (F.col("line_no") < 9))
+    out = str(tmp_path / "feed")
+
+    def check(state):
+        loaded = resume.resumable_load(spark, state, out).toPandas()
+        assert_frames_match(loaded, feed.load_history(state, feed.kept_columns(state)).select(*loaded.columns).toPandas())
+
+    for state in (lines, only_headers, lines):
+        check(state)
+    record = resume.record_folders
+    with monkeypatch.context() as m, contextlib.suppress(InterruptedError):
+
+        def stop_once_stored(spark, manifest, rows, mode="append"):
+            if rows[0][2] != resume.OPEN:
+                raise InterruptedError
+            record(spark, manifest, rows, mode)
+
+        m.setattr(resume, "record_folders", stop_once_stored)
+        resume.resumable_load(spark, shorter, out)
+    check(lines)
