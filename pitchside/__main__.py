@@ -23,6 +23,7 @@ def jobs() -> dict:
         benchmarks,
         corrections,
         features,
+        forecasts,
         form,
         marts,
         model,
@@ -40,7 +41,7 @@ def jobs() -> dict:
     from pitchside.streaming import revisions as revision_stream
 
     modules = [
-        staging, form, benchmarks, summary, features, marts, quality, opponents, next_opponent, players, profiling, model,
+        staging, form, benchmarks, summary, features, marts, quality, opponents, next_opponent, players, profiling, model, forecasts,
         reconstruction, corrections, feed, csv_folder, resume, ingest, team_totals, live_form, revision_stream,
     ]
     found = {}

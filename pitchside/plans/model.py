@@ -48,13 +48,13 @@ PREDICTION = "prediction"
 EVALUATED_SPLITS = ["validation", "test"]
 
 
-def training_set(feat: DataFrame, min_games: int = 5) -> DataFrame:
-    """Ids, label and the 22 model inputs of rows with a label, form and enough history."""
+def training_set(feat: DataFrame, min_games: int = 5, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Ids, label, the 22 model inputs and ``extra`` columns of rows with a label, form and enough history."""
     return feat.filter(
         F.col(LABEL).isNotNull()
         & F.col("avg_points_5gw").isNotNull()
         & (F.col("games_played_to_date") >= min_games)
-    ).select(*MODEL_IDS, LABEL, *MODEL_FEATURES)
+    ).select(*MODEL_IDS, LABEL, *MODEL_FEATURES, *extra)
 
 
 def column_medians(
@@ -258,11 +258,11 @@ def write_importance_csv(importance: DataFrame, path: str) -> None:
 # ---- jobs over the raw table ----------------------------------------------------------
 
 
-def training_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return training_set(feature_table_by_appearance(stage_gameweeks(read_raw(spark, tables))))
+def training_rows(spark: SparkSession, tables: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return training_set(feature_table_by_appearance(stage_gameweeks(read_raw(spark, tables))), extra=extra)
 
 
-def stored_training_rows(spark: SparkSession, tables: str) -> DataFrame:
+def stored_training_rows(spark: SparkSession, tables: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Training rows written once as a Parquet table in the shared storage folder.
 
     Imputation reads the rows once for the medians and again to fill them,
@@ -270,28 +270,30 @@ def stored_training_rows(spark: SparkSession, tables: str) -> DataFrame:
     feature pipeline once, cuts the lineage and survives the loss of an executor.
     """
     path = fresh_folder(spark, "training_rows")
-    training_rows(spark, tables).write.mode("overwrite").parquet(path)
+    training_rows(spark, tables, extra).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def model_path(spark: SparkSession, imputed: DataFrame) -> str:
-    """Where the forest for exactly these training rows is kept."""
+    """Where the forest for exactly these training rows and the current settings is kept."""
     row = F.xxhash64(*imputed.columns)
     rows, low, high = imputed.agg(F.count(F.lit(1)), F.sum(row % 1_000_000_007), F.sum(F.hash(*imputed.columns))).first()
-    tag = hashlib.sha1(f"{rows} {low} {high}".encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{rows} {low} {high} {sorted(FOREST_PARAMS.items())}".encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/models/next_points_forest-{tag}"
 
 
-def fitted_forest(spark: SparkSession, tables: str, refit: bool = False) -> tuple[PipelineModel, DataFrame]:
-    """The stored forest for ``tables`` (trained and saved when absent) and the imputed rows."""
-    imputed = impute_medians(stored_training_rows(spark, tables))
-    path = model_path(spark, imputed)
+def fitted_forest(
+    spark: SparkSession, tables: str, refit: bool = False, extra: tuple[str, ...] = ()
+) -> tuple[PipelineModel, DataFrame]:
+    """The stored forest for ``tables`` (trained and saved when absent) and the imputed rows with ``extra`` columns."""
+    imputed = impute_medians(stored_training_rows(spark, tables, extra))
+    path = model_path(spark, imputed.drop(*extra))
     if not refit:
         try:
             return load_model(path), imputed
         except AnalysisException:  # not trained yet
             pass
-    model = train_forest(imputed)
+    model = train_forest(imputed.drop(*extra))
     save_model(model, path)
     write_importance_csv(feature_importance(model), f"{path}-importance")
     return model, imputed
