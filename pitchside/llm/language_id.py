@@ -19,12 +19,21 @@ from pitchside.sources.tables import read_table
 # Sample texts per language, and the letters of them that the automaton holds.
 SAMPLE_TEXTS = 60
 SAMPLE_LETTERS = 60_000
-# Texts longer than this are passed over when the sample is drawn.
+# Characters that a text gives to the sample at most.
 SAMPLE_TEXT_CHARS = 20_000
 # Words whose phrase counts a task remembers.
 REMEMBERED_WORDS = 400_000
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Letters and other characters of words, such as fractions.
+NEARLY_LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def letter_words(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    words = NEARLY_LETTERS.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(ch if ch.isalpha() else " " for ch in " ".join(words)).split()
 
 
 class SuffixAutomaton:
@@ -73,12 +82,13 @@ class SuffixAutomaton:
 
 def sample_texts(docs: DataFrame, texts: int = SAMPLE_TEXTS, letters: int = SAMPLE_LETTERS) -> dict[str, str]:
     """Training text per language, from documents that are not held out; bounded by both parameters."""
-    usable = docs.filter(F.col("lang").isNotNull() & ~held_out() & (F.length("text") <= SAMPLE_TEXT_CHARS))
+    usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
     ids = sample_ids(usable, "lang", texts)
-    rows = usable.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"]).collect()
+    part = F.substring("text", 1, SAMPLE_TEXT_CHARS).alias("text")
+    rows = usable.select("doc_id", "lang", part).join(F.broadcast(ids), ["doc_id", "lang"]).collect()
     sample: dict[str, str] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.text)):
-        words = " ".join(LETTERS.findall(row.text.lower()))
+        words = " ".join(letter_words(row.text))
         sample[row.lang] = (sample.get(row.lang, " ") + words + " ")[:letters]
     return {lang: text for lang, text in sample.items() if text.strip()}
 
@@ -100,7 +110,7 @@ def _identifier(sample: dict[str, str]):
         def identify(texts):
             out = []
             for text in texts:
-                words = Counter(LETTERS.findall((text or b"").decode("utf-8", "replace").lower()))
+                words = Counter(letter_words((text or b"").decode("utf-8", "replace")))
                 if not words or not langs:
                     out.append(("und", 0.0))
                     continue

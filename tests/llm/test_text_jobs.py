@@ -203,12 +203,17 @@ def test_archive_gives_back_every_page(spark, tmp_path):
 
 def test_language_of_new_texts(spark):
     sample = {"xx": " " + words(400, 8), "yy": " " + words(400, 9).translate(str.maketrans("abcdefghijklmnop", "qrstuvwxyzäöüßéè"))}
-    docs = spark.createDataFrame([(1, words(30, 10)), (2, "qrst uvwx zäö üßé"), (3, None), (4, "12 !")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, words(30, 10)), (2, "qrst uvwx zäö üßé"), (3, None), (4, "12 !"), (5, "½ ² Ⅷ")], "doc_id long, text string")
     found = {r.doc_id: r for r in language_id.identify_languages(docs, sample).collect()}
-    assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["xx", "yy", "und", "und"]
+    assert [found[i].lang_pred for i in (1, 2, 3, 4, 5)] == ["xx", "yy", "und", "und", "und"]
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_a_language_of_long_texts_only_is_learned(spark):
+    docs = spark.createDataFrame([(k, words(9000, k), "long") for k in range(6)] + [(9, None, "null")], "doc_id long, text string, lang string")
+    assert {lang: len(text) > 10_000 for lang, text in language_id.sample_texts(docs).items()} == {"long": True}
+
+
 def test_phrases_are_longest_matches():
     automaton = language_id.SuffixAutomaton("banana band")
     assert automaton.phrases("banana") == 1 and automaton.phrases("nanaband") == 2 and automaton.phrases("xnx") == 3
