@@ -27,7 +27,6 @@ from pitchside.plans.form import (
     PLAYER_KEYS,
     TEAM_KEYS,
     labelled,
-    player_window,
     team_form_from_totals,
     team_gameweek_totals,
     with_form,
@@ -116,10 +115,8 @@ def feature_table_by_gameweek(staged: DataFrame) -> DataFrame:
     apps = appearances(staged)
     in_gameweek = Window.partitionBy(*PLAYER_KEYS, "gameweek")
     sums = {f"_{c}": F.sum(c).over(in_gameweek) for c in ("total_points", "minutes", "goals_scored", "assists")}
-    formed = with_form(apps, label=True).withColumns(
-        {"_next_gameweek": F.lead("gameweek").over(player_window()), **sums}
-    )
-    last = labelled(formed).filter(F.col("_next_gameweek") > F.col("gameweek"))
+    formed = with_form(apps, label=True, ahead=("gameweek",)).withColumns(sums)
+    last = labelled(formed).filter(F.col("next_appearance.gameweek") > F.col("gameweek"))
     return with_features(apps, last, *sums).withColumns(
         {
             "current_points": F.col("_total_points"),

@@ -4,14 +4,21 @@ Every player column comes from one window specification (player name and
 season, ordered by gameweek plus tie-breakers), so Spark plans a single
 exchange, sort and window operator for all of them, including the label.
 Frames count rows, so "5gw" means the last five appearances.
+
+Players of one name share a history, and common names grow with the data.  A
+long history is therefore cut into slices of whole gameweeks.  Each slice is
+sorted by itself, after the last rows before it; totals of earlier slices and
+the first row of the next are looked up in a small table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import per_90
+from pitchside.operators.dedup import asc_nulls_last_keys
+from pitchside.operators.joins import broadcast_if_small
 from pitchside.plans.staging import appearances, stage_gameweeks
 from pitchside.schema import BIG_HAUL_POINTS, BLANK_MAX_POINTS
 from pitchside.sources.tables import read_raw
@@ -37,6 +44,10 @@ PLAYER_ORDER = [
     "player_value",
     "ownership_percent",
 ]
+# Rows of a history that are sorted together, but for those of a single gameweek.
+HISTORY_ROWS = 50_000
+# Rows before an appearance that its rolling form looks back on.
+LOOK_BACK = 4
 TEAM_KEYS = ["team_name", "season", "gameweek", "home_away", "match_result"]
 
 
@@ -70,11 +81,67 @@ def form_columns(w: Window) -> list:
     ]
 
 
-def with_form(apps: DataFrame, label: bool = False) -> DataFrame:
-    """Appearances with their rolling form (and the next-appearance label)."""
-    w = player_window()
-    extra = [F.lead("total_points").over(w).alias("next_gw_points")] if label else []
-    return apps.select("*", *form_columns(w), *extra)
+def history_slices(apps: DataFrame) -> DataFrame | None:
+    """The slice, from 0, of each gameweek of histories longer than ``HISTORY_ROWS``; None if there are none."""
+    counts = apps.groupBy(*PLAYER_KEYS, "gameweek").agg(F.count(F.lit(1)).alias("_rows"))
+    history = Window.partitionBy(*PLAYER_KEYS)
+    before = F.sum("_rows").over(history.orderBy("gameweek")) - F.col("_rows")
+    long = counts.select("*", F.sum("_rows").over(history).alias("_all"), F.floor(before / HISTORY_ROWS).alias("_part"))
+    number = (F.dense_rank().over(history.orderBy("_part")) - 1).alias("_slice")
+    slices = long.filter(F.col("_all") > HISTORY_ROWS).select(*PLAYER_KEYS, "gameweek", number)
+    return None if slices.isEmpty() else slices
+
+
+def _form_in_slices(apps: DataFrame, slices: DataFrame, following: Column) -> DataFrame:
+    """Rolling form and the next appearance, computed slice by slice."""
+    in_slice = [*PLAYER_KEYS, "_slice"]
+    slices = broadcast_if_small(slices)
+    long = apps.join(slices, [*PLAYER_KEYS, "gameweek"])
+    backwards = Window.partitionBy(*in_slice).orderBy(*[F.col(c).desc_nulls_first() for c in PLAYER_ORDER])
+    last = long.withColumn("_from_end", F.row_number().over(backwards)).filter(F.col("_from_end") <= LOOK_BACK)
+    # Every slice has a row, so the last rows before one are in the few slices before it.
+    later = last.withColumn("_source", F.col("_slice")).withColumn(
+        "_slice", F.explode(F.sequence(F.col("_source") + 1, F.col("_source") + LOOK_BACK))
+    )
+    nearest = Window.partitionBy(*in_slice).orderBy(F.desc("_source"), "_from_end")
+    carried = later.withColumn("_near", F.row_number().over(nearest)).filter(F.col("_near") <= LOOK_BACK)
+
+    totals = {"season_points_to_date": F.sum("total_points"), "season_minutes_to_date": F.sum("minutes"), "games_played_to_date": F.count(F.lit(1))}
+    sums = lambda rows, tag, *more: rows.groupBy(*in_slice).agg(*[total.alias(f"{tag}{name}") for name, total in totals.items()], *more)
+    first = F.min_by(following, F.struct(*asc_nulls_last_keys(PLAYER_ORDER))).alias("_first")
+    in_order = Window.partitionBy(*PLAYER_KEYS).orderBy("_slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # The windows count the carried rows, so these are taken from the totals before the slice.
+    missing = lambda name: F.coalesce(F.sum(f"_own_{name}").over(earlier), F.lit(0)) - F.coalesce(f"_carried_{name}", F.lit(0))
+    notes = sums(long, "_own_", first).join(sums(carried, "_carried_"), in_slice, "left").select(
+        *in_slice, F.lead("_first").over(in_order).alias("_follows"), *[missing(name).alias(f"_missing_{name}") for name in totals]
+    )
+
+    rows = apps.join(slices, [*PLAYER_KEYS, "gameweek"], "left").withColumn("_slice", F.coalesce("_slice", F.lit(0)))
+    together = rows.withColumn("_carried", F.lit(False)).unionByName(carried.select(*rows.columns, F.lit(True).alias("_carried")))
+    w = Window.partitionBy(*in_slice).orderBy(*[F.col(c).asc_nulls_last() for c in PLAYER_ORDER])
+    formed = together.select("*", *form_columns(w), F.lead(following).over(w).alias("_next")).filter(~F.col("_carried"))
+    noted = formed.join(broadcast_if_small(notes), in_slice, "left")
+    whole = {name: F.col(name) + F.coalesce(f"_missing_{name}", F.lit(0)) for name in totals}
+    form = [c for c in formed.columns if c not in together.columns and c != "_next"]
+    return noted.withColumns(whole).select(*apps.columns, *form, F.coalesce("_next", "_follows").alias("next_appearance"))
+
+
+def with_form(apps: DataFrame, label: bool = False, ahead: tuple[str, ...] = ()) -> DataFrame:
+    """Appearances with their rolling form, and the next appearance's points as the label.
+
+    ``ahead`` names columns of the next appearance to add, as the struct ``next_appearance``.
+    """
+    following = F.struct("total_points", *ahead)
+    slices = history_slices(apps)
+    if slices is None:
+        w = player_window()
+        formed = apps.select("*", *form_columns(w), *([F.lead(following).over(w).alias("next_appearance")] if label or ahead else []))
+    else:
+        formed = _form_in_slices(apps, slices, following)
+    if label:
+        formed = formed.withColumn("next_gw_points", F.col("next_appearance.total_points"))
+    return formed if ahead else formed.drop("next_appearance")
 
 
 PLAYER_FORM_COLUMNS = [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.asof import latest_before
 from pitchside.plans.features import one_delivery_each
-from pitchside.plans.form import labelled, player_window, team_fixture_form, with_form
+from pitchside.plans.form import labelled, team_fixture_form, with_form
 from pitchside.plans.staging import appearances, stage_gameweeks
 from pitchside.sources.tables import read_raw
 
@@ -60,9 +60,8 @@ def next_opponent_strength(raw: DataFrame) -> DataFrame:
     """
     staged = stage_gameweeks(raw, "league")
     apps = appearances(staged)
-    upcoming = F.lead(F.struct("gameweek", "home_away", "league", "opponent_team")).over(player_window())
-    formed = with_form(apps, label=True).withColumn("_next", upcoming)
-    rows = labelled(formed).filter(F.col("_next.gameweek") > F.col("gameweek")).select(
+    formed = with_form(apps, label=True, ahead=("gameweek", "home_away", "league", "opponent_team"))
+    rows = labelled(formed).withColumnRenamed("next_appearance", "_next").filter(F.col("_next.gameweek") > F.col("gameweek")).select(
         "player_name", "season", "gameweek", "position",
         F.col("_next.gameweek").alias("next_gameweek"), F.col("_next.home_away").alias("next_home_away"),
         F.col("_next.league").alias("league"), F.col("_next.opponent_team").alias("team_id"),

@@ -1,137 +1,58 @@
 """Keep each player's rolling form current as gameweek rows stream in.
 
-State per (player name, season) is that player's season history of
-appearances, which is bounded by the fixtures of one season.  When rows
-arrive, late or out of gameweek order, they are placed in the history by the
-same total order the batch form table uses, the form of the whole history is
-recomputed with NumPy, and every row of the history is emitted with a version
-(the history length).  The latest version of each history is the current
-form; it equals the batch form table over the same rows.
+Every micro-batch stores its appearances and recomputes the form of just the
+histories they belong to, from the stored rows.  Rows that arrive late or out
+of gameweek order thus land in their place.  The current form of a history is
+the one stored last; it equals the batch form table over the same rows.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
-from pitchside.plans.form import PLAYER_KEYS, PLAYER_ORDER
+from pitchside.plans.form import PLAYER_KEYS, with_form
 from pitchside.plans.staging import appearances, stage_gameweeks
 from pitchside.schema import RAW_SCHEMA
 from pitchside.streaming.common import read_batches, read_stream, run_until_caught_up, stream_folder, write_batch
 
-# The per-group function and its helpers travel with each task by value, so
-# Python workers need numpy and pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-HISTORY_COLUMNS = list(dict.fromkeys([*PLAYER_ORDER, "player_id", "fixture_id"]))
-FORM_SCHEMA = (
-    "player_name string, season string, gameweek bigint, player_id bigint, fixture_id bigint, "
-    "avg_points_5gw double, avg_points_3gw double, games_played_to_date bigint, "
-    "season_points_to_date bigint, points_stddev_5gw double, version bigint"
-)
-STATE_SCHEMA = "history string"
 LIVE_COLUMNS = [
     "player_name", "season", "gameweek", "player_id", "fixture_id", "avg_points_5gw", "avg_points_3gw",
     "games_played_to_date", "season_points_to_date", "points_stddev_5gw",
 ]
 
 
-def trailing(values: np.ndarray, n: int, fn) -> np.ndarray:
-    """``fn`` over each row's frame of up to ``n`` rows ending at it."""
-    return np.array([fn(values[max(0, i - n + 1): i + 1]) for i in range(len(values))], dtype="float64")
-
-
-def sample_std(frame: np.ndarray) -> float:
-    return float(np.std(frame, ddof=1)) if len(frame) > 1 else np.nan
-
-
-def history_form(history: pd.DataFrame) -> pd.DataFrame:
-    """Rolling form of one ordered season history."""
-    pts = history["total_points"].to_numpy(dtype="float64")
-    out = pd.DataFrame(
-        {
-            "gameweek": history["gameweek"].to_numpy(),
-            "player_id": history["player_id"].to_numpy(),
-            "fixture_id": history["fixture_id"].to_numpy(),
-            "avg_points_5gw": trailing(pts, 5, lambda f: f.sum() / len(f)),
-            "avg_points_3gw": trailing(pts, 3, lambda f: f.sum() / len(f)),
-            "games_played_to_date": np.arange(1, len(pts) + 1, dtype="int64"),
-            "season_points_to_date": np.cumsum(history["total_points"].to_numpy(dtype="int64")),
-            "points_stddev_5gw": trailing(pts, 5, sample_std),
-        }
-    )
-    return out
-
-
-def ordered(history: pd.DataFrame) -> pd.DataFrame:
-    """Rows in the batch table's total order: ascending, NULLs last, column by column."""
-    keys = []
-    for i, c in enumerate(PLAYER_ORDER):
-        history[f"_null{i}"] = history[c].isna()
-        keys += [f"_null{i}", c]
-    return history.sort_values(keys, kind="mergesort", na_position="last").reset_index(drop=True)
-
-
-def update_form(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new rows into the stored history and emit the recomputed form of all of it."""
-    stored = json.loads(state.get[0]) if state.exists else []
-    new = pd.concat(list(batches), ignore_index=True)[HISTORY_COLUMNS]
-    frames = [pd.DataFrame(stored, columns=HISTORY_COLUMNS)] if stored else []
-    history = pd.concat([*frames, new], ignore_index=True)
-    history = ordered(history.astype(object).where(history.notna(), None))
-    state.update((json.dumps(history[HISTORY_COLUMNS].to_dict("records"), default=_plain),))
-    form = history_form(history)
-    form.insert(0, "season", key[1])
-    form.insert(0, "player_name", key[0])
-    form["version"] = len(history)
-    yield form
-
-
-def _plain(value):
-    if isinstance(value, (np.integer,)):
-        return int(value)
-    if isinstance(value, (np.floating,)):
-        return float(value)
-    return str(value)
-
-
 def stream_player_form(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every published file and return the current form of each appearance."""
-    updates = f"{folder}/updates"
+    histories, updates = f"{folder}/histories", f"{folder}/form"
+    batch_column = T.StructField("batch_id", T.LongType())
     rows = appearances(stage_gameweeks(read_stream(spark, source, RAW_SCHEMA, files_per_batch)))
-    form = rows.select(*PLAYER_KEYS, *HISTORY_COLUMNS).groupBy(*PLAYER_KEYS).applyInPandasWithState(
-        update_form, FORM_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    stored_schema = T.StructType([*rows.schema.fields, batch_column])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
+        write_batch(batch, histories, batch_id, partition_by=["season"])
+        stored = read_batches(spark, histories, stored_schema)
+        touched = stored.filter(F.col("batch_id") == batch_id).select(*PLAYER_KEYS).distinct()
+        # A replayed batch must not see rows of later ones; there are none unless it was stopped.
+        known = stored.filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        write_batch(with_form(known.join(touched, PLAYER_KEYS, "left_semi")).select(*LIVE_COLUMNS), updates, batch_id)
 
     query = (
-        form.writeStream.outputMode("update")
-        .foreachBatch(store)
+        rows.writeStream.foreachBatch(store)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(query)
-    emitted = read_batches(spark, updates)
+    form_schema = with_form(spark.createDataFrame([], rows.schema)).select(*LIVE_COLUMNS).schema
+    emitted = read_batches(spark, updates, T.StructType([*form_schema.fields, batch_column]))
     if emitted is None:
-        return spark.createDataFrame([], FORM_SCHEMA).select(*LIVE_COLUMNS)
-    latest = emitted.groupBy(*PLAYER_KEYS).agg(F.max("version").alias("version"))
-    current = emitted.join(latest, on=[*PLAYER_KEYS, "version"], how="left_semi")
-    # A replayed batch stores the same history version again; keep one copy.
-    newest = current.groupBy(*PLAYER_KEYS).agg(F.max("batch_id").alias("batch_id"))
-    return current.join(newest, on=[*PLAYER_KEYS, "batch_id"], how="left_semi").select(*LIVE_COLUMNS)
+        return spark.createDataFrame([], form_schema)
+    newest = emitted.groupBy(*PLAYER_KEYS).agg(F.max("batch_id").alias("batch_id"))
+    return emitted.join(newest, on=[*PLAYER_KEYS, "batch_id"], how="left_semi").select(*LIVE_COLUMNS)
 
 
 def run_live_player_form(spark: SparkSession, tables: str) -> DataFrame:
     source = f"{tables.rstrip('/')}/player_gameweeks.parquet"
-    return stream_player_form(spark, source, stream_folder(spark, "live_form", source))
+    return stream_player_form(spark, source, stream_folder(spark, "player_form", source))
