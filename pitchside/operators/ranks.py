@@ -17,11 +17,15 @@ from pitchside.session import fresh_folder
 SLICES = 64
 
 
-def ranked_values(rows: DataFrame, by: list[str], value: str, slices: int = SLICES) -> DataFrame:
-    """Each distinct value of a group with its ``times`` and the number of rows ``below`` it; NULL values are left out."""
+def count_values(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Each distinct value of a group with its ``times``, stored once; NULL values are left out."""
     folder = fresh_folder(rows.sparkSession, "value_counts")
     rows.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("times")).write.parquet(folder)
-    counts = rows.sparkSession.read.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def ranked_values(counts: DataFrame, by: list[str], value: str, slices: int = SLICES) -> DataFrame:
+    """Counted values with the number of rows ``below`` each in its group."""
     cuts = counts.groupBy(*by).agg(F.percentile_approx(value, [k / slices for k in range(1, slices)]).alias("_cuts"))
     sliced = counts.join(broadcast_if_small(cuts), by).withColumn("_slice", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))).drop("_cuts")
     lower = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,10 +37,10 @@ def ranked_values(rows: DataFrame, by: list[str], value: str, slices: int = SLIC
     return sliced.join(broadcast_if_small(totals), [*by, "_slice"]).select(*by, value, "times", below.alias("below"))
 
 
-def exact_quantiles(rows: DataFrame, by: list[str], value: str, shares: list[float], slices: int = SLICES) -> DataFrame:
-    """One row per group with values: the ``quantiles`` at ``shares``, interpolated between neighbours."""
-    ranked = ranked_values(rows, by, value, slices)
-    last = ranked.groupBy(*by).agg((F.sum("times") - 1).alias("_last"))
+def exact_quantiles(counts: DataFrame, by: list[str], value: str, shares: list[float], slices: int = SLICES) -> DataFrame:
+    """One row per group of counted values: the ``quantiles`` at ``shares``, interpolated between neighbours."""
+    ranked = ranked_values(counts, by, value, slices)
+    last = counts.groupBy(*by).agg((F.sum("times") - 1).alias("_last"))
     placed = ranked.join(broadcast_if_small(last), by)
 
     def at(place: Column) -> Column:

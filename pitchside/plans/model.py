@@ -18,7 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.stats import quantiles
+from pitchside.functions.stats import APPROX_ACCURACY, quantiles
+from pitchside.operators.ranks import count_values, exact_quantiles
 from pitchside.plans.features import feature_table_by_appearance
 from pitchside.plans.quality import load_summary
 from pitchside.plans.staging import stage_gameweeks
@@ -60,15 +61,20 @@ def training_set(feat: DataFrame, min_games: int = 5, extra: tuple[str, ...] = (
 def column_medians(
     df: DataFrame, cols: list[str], approximate: bool = False, fit_on: Column | None = None
 ) -> dict[str, float | None]:
-    """The median of each column's non-null values, from one aggregate.
+    """The median of each column's non-null values; None without any.
 
     Only the medians, one number per column, reach the driver.
     """
     rows = df if fit_on is None else df.filter(fit_on)
-    medians = rows.agg(
-        *[quantiles(F.col(c).cast("double"), [0.5], approximate=approximate)[0].alias(c) for c in cols]
-    ).first()
-    return {c: medians[c] for c in cols}
+    if approximate:
+        medians = rows.agg(*[quantiles(F.col(c).cast("double"), [0.5], approximate=True)[0].alias(c) for c in cols]).first()
+        return {c: medians[c] for c in cols}
+    if not cols:
+        return {}
+    listed = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])
+    counts = count_values(rows.select(F.inline(listed)), ["column"], "value")
+    found = {r["column"]: r["quantiles"][0] for r in exact_quantiles(counts, ["column"], "value", [0.5]).collect()}
+    return {c: found.get(c) for c in cols}
 
 
 def impute_medians(
@@ -79,7 +85,8 @@ def impute_medians(
     By default the medians are taken over all rows; ``fit_on`` restricts them,
     for example to the training seasons.
     """
-    medians = column_medians(df, cols, approximate=approximate, fit_on=fit_on)
+    holes = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    medians = column_medians(df, [c for c in cols if holes[c]], approximate=approximate, fit_on=fit_on)
     types = dict(df.dtypes)
     out = []
     for c in df.columns:
@@ -118,13 +125,20 @@ def regression_metrics(
     Direction compares each side with its own median; big-haul recall counts
     actual hauls whose prediction reaches the 95th percentile of predictions.
     """
-    a, p = F.col(actual).cast("double"), F.col(prediction).cast("double")
-    centre = pred.groupBy("split").agg(
-        F.avg(a).alias("_mean_a"),
-        quantiles(a, [0.5])[0].alias("_median_a"),
-        quantiles(p, [0.5])[0].alias("_median_p"),
-        quantiles(p, [0.95], approximate=quantile_approximate)[0].cast("double").alias("cutoff"),
-    )
+    folder = fresh_folder(pred.sparkSession, "predictions")
+    a, p = F.col("actual"), F.col("predicted")
+    pred.select("split", F.col(actual).cast("double").alias("actual"), F.col(prediction).cast("double").alias("predicted")).write.parquet(folder)
+    pred = pred.sparkSession.read.parquet(folder)
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("value")) for side in ("actual", "predicted")])
+    counts = count_values(pred.select("split", F.inline(sides)), ["split", "side"], "value")
+    of = lambda side, k: F.max(F.when(F.col("side") == side, F.col("quantiles")[k]))
+    centre = exact_quantiles(counts, ["split", "side"], "value", [0.5, 0.95]).groupBy("split").agg(
+        of("actual", 0).alias("_median_a"), of("predicted", 0).alias("_median_p"), of("predicted", 1).alias("cutoff")
+    ).join(F.broadcast(pred.groupBy("split").agg(
+        F.avg(a).alias("_mean_a"), F.percentile_approx(p, 0.95, APPROX_ACCURACY).alias("_approximate")
+    )), "split")
+    if quantile_approximate:
+        centre = centre.withColumn("cutoff", F.col("_approximate"))
     # One row per split, so broadcasting it is always safe.
     joined = pred.join(F.broadcast(centre), on="split")
     err = a - p

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import decode_position, share_pct
 from pitchside.functions.stats import pearson, quantiles
+from pitchside.operators.ranks import count_values, exact_quantiles
 from pitchside.plans.features import feature_table_by_appearance
 from pitchside.plans.staging import stage_gameweeks
 from pitchside.schema import BIG_HAUL_POINTS, CORRELATED_FEATURES, HUGE_HAUL_POINTS, PROFILED_FEATURES
@@ -138,40 +139,30 @@ def feature_distributions(
 ) -> DataFrame:
     """Min, quartiles, median, mean, max and sample deviation of each feature's non-null values.
 
-    One aggregate covers all features.  ``approximate`` takes the quartiles
-    from mergeable sketches instead of exact per-value counts; the other
-    statistics stay exact.
+    Every statistic comes from counts of each feature's values, which no task
+    holds whole.  ``approximate`` takes the quartiles from mergeable sketches of
+    the rows instead.
     """
-    aggs = []
-    for f in features:
-        c = F.col(f).cast("double")
-        aggs += [
-            F.count(c).alias(f"{f}__n"),
-            F.min(c).alias(f"{f}__min"),
-            quantiles(c, [0.25, 0.5, 0.75], approximate=approximate).alias(f"{f}__q"),
-            F.avg(c).alias(f"{f}__mean"),
-            F.max(c).alias(f"{f}__max"),
-            F.stddev_samp(c).alias(f"{f}__sd"),
-        ]
-    wide = feat.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.col(f"{f}__n").alias("n"),
-            F.col(f"{f}__min").alias("min_val"),
-            F.col(f"{f}__q")[0].cast("double").alias("q25"),
-            F.col(f"{f}__q")[1].cast("double").alias("median"),
-            F.col(f"{f}__mean").alias("mean"),
-            F.col(f"{f}__q")[2].cast("double").alias("q75"),
-            F.col(f"{f}__max").alias("max_val"),
-            F.col(f"{f}__sd").alias("std_dev"),
-        )
-        for f in features
-    ]
-    return (
-        wide.select(F.inline(F.array(*structs)))
-        .filter(F.col("n") > 0)
-        .select("feature", "min_val", "q25", "median", "mean", "q75", "max_val", "std_dev")
+    listed = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
+    shares = [0.25, 0.5, 0.75]
+    rows = feat.select(F.inline(listed))
+    counts = count_values(rows, ["feature"], "value")
+    if approximate:
+        quartiles = rows.groupBy("feature").agg(quantiles("value", shares, approximate=True).alias("quantiles"))
+    else:
+        quartiles = exact_quantiles(counts, ["feature"], "value", shares)
+    value, times = F.col("value"), F.col("times")
+    # One row per feature, so broadcasting these is always safe.
+    means = counts.groupBy("feature").agg((F.sum(value * times) / F.sum(times)).alias("mean"))
+    off = value - F.col("mean")
+    spread = F.sqrt(F.try_divide(F.sum(off * off * times), F.sum(times) - 1))
+    found = counts.join(F.broadcast(means), "feature").groupBy("feature", "mean").agg(
+        F.min(value).alias("min_val"), F.max(value).alias("max_val"), spread.alias("std_dev")
+    )
+    q = F.col("quantiles")
+    return found.join(F.broadcast(quartiles), "feature").select(
+        "feature", "min_val", q[0].cast("double").alias("q25"), q[1].cast("double").alias("median"), "mean",
+        q[2].cast("double").alias("q75"), "max_val", "std_dev",
     )
 
 

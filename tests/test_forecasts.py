@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.operators.ranks import exact_quantiles, ranked_values
+from pitchside.operators.ranks import count_values, exact_quantiles, ranked_values
 from pitchside.plans import forecasts, model
 from pitchside.plans.features import one_delivery_each
 from pitchside.schema import LABEL
@@ -26,11 +26,12 @@ def forest(imputed):
 def test_exact_ranks_and_quantiles(spark):
     rng = random.Random(9)
     rows = [(g, rng.choice([None, round(rng.gauss(0, 9), 1), 7.0])) for g in "aab" for _ in range(700)] + [("one", 5.0), ("none", None)]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    df = spark.createDataFrame(rows, "g string, v double")
+    counts = count_values(df.repartition(4), ["g"], "v")
     values = {g: sorted(v for k, v in rows if k == g and v is not None) for g in {k for k, _ in rows}}
-    for r in ranked_values(df, ["g"], "v", slices=7).collect():
+    for r in ranked_values(counts, ["g"], "v", slices=7).collect():
         assert (r.times, r.below) == (values[r.g].count(r.v), sum(v < r.v for v in values[r.g]))
-    found = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.95, 1.0], slices=7).collect()}
+    found = {r.g: r.quantiles for r in exact_quantiles(counts, ["g"], "v", [0.0, 0.25, 0.5, 0.95, 1.0], slices=7).collect()}
     assert set(found) == {"a", "b", "one"}
     for g, quantiles in found.items():
         assert quantiles == pytest.approx(np.quantile(values[g], [0.0, 0.25, 0.5, 0.95, 1.0]).tolist())
