@@ -15,6 +15,8 @@ from pitchside.session import fresh_folder
 
 # Slices of a group; a task orders one slice's distinct values.
 SLICES = 64
+# Distinct values that one task may hold to find percentiles.
+VALUES_AT_ONCE = 1_000_000
 
 
 def count_values(rows: DataFrame, by: list[str], value: str) -> DataFrame:
@@ -39,6 +41,8 @@ def ranked_values(counts: DataFrame, by: list[str], value: str, slices: int = SL
 
 def exact_quantiles(counts: DataFrame, by: list[str], value: str, shares: list[float], slices: int = SLICES) -> DataFrame:
     """One row per group of counted values: the ``quantiles`` at ``shares``, interpolated between neighbours."""
+    if counts.count() <= VALUES_AT_ONCE:
+        return counts.groupBy(*by).agg(F.percentile(value, F.array(*map(F.lit, shares)), F.col("times")).alias("quantiles"))
     ranked = ranked_values(counts, by, value, slices)
     last = counts.groupBy(*by).agg((F.sum("times") - 1).alias("_last"))
     placed = ranked.join(broadcast_if_small(last), by)

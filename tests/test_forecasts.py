@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitchside.operators import ranks
 from pitchside.operators.ranks import count_values, exact_quantiles, ranked_values
 from pitchside.plans import forecasts, model
 from pitchside.plans.features import one_delivery_each
@@ -23,7 +24,9 @@ def forest(imputed):
     return model.train_forest(imputed.drop("position", "team_name"), numTrees=5, maxDepth=4)
 
 
-def test_exact_ranks_and_quantiles(spark):
+@pytest.mark.parametrize("at_once", [ranks.VALUES_AT_ONCE, 0])
+def test_exact_ranks_and_quantiles(spark, monkeypatch, at_once):
+    monkeypatch.setattr(ranks, "VALUES_AT_ONCE", at_once)
     rng = random.Random(9)
     rows = [(g, rng.choice([None, round(rng.gauss(0, 9), 1), 7.0])) for g in "aab" for _ in range(700)] + [("one", 5.0), ("none", None)]
     df = spark.createDataFrame(rows, "g string, v double")
