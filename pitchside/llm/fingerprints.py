@@ -10,7 +10,6 @@ The fingerprint sketches the set of all names from the second level up.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,20 +126,11 @@ def fingerprint_texts(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> D
     return map_texts(docs, "fingerprint string", lambda: _fingerprint, keep=keep)
 
 
-def _likeness(left: pd.Series, right: pd.Series) -> pd.Series:
-    sides = []
-    for side in (left, right):
-        digits = "".join(s[NAME_DIGITS:] if isinstance(s, str) else "00" * SLOTS for s in side)
-        sides.append(np.frombuffer(bytes.fromhex(digits), np.uint8).reshape(len(side), SLOTS))
-    a, b = sides
-    used = ((a > 0) | (b > 0)).sum(axis=1)
-    same = ((a == b) & (a > 0)).sum(axis=1)
-    # Two empty texts are alike.
-    found = np.where(used > 0, same / np.maximum(used, 1), 1.0)
-    return pd.Series(found).where(left.notna().to_numpy() & right.notna().to_numpy())
-
-
 def likeness(left: Column, right: Column) -> Column:
     """The share of phrases that two texts have in common, from 0 to 1, estimated from their fingerprints; null without both."""
-    compare = F.pandas_udf(_likeness, "double")
-    return compare(left, right)
+    slots = F.sequence(F.lit(NAME_DIGITS + 1), F.lit(NAME_DIGITS + 2 * SLOTS - 1), F.lit(2))
+    at = lambda side, slot: F.substring(side, slot, F.lit(2))
+    used = F.size(F.filter(slots, lambda slot: (at(left, slot) != "00") | (at(right, slot) != "00")))
+    same = F.size(F.filter(slots, lambda slot: (at(left, slot) != "00") & (at(left, slot) == at(right, slot))))
+    # Two empty texts are alike.
+    return F.when(left.isNotNull() & right.isNotNull(), F.when(used > 0, same / used).otherwise(1.0))
