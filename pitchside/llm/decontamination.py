@@ -2,9 +2,9 @@
 
 Texts are turned into templates: numbers, units and names become placeholders.
 Which words are names depends on how a text is capitalised, so each text has
-three templates: without names, with capitalised words inside a sentence as
-names, and with all capitalised words as names.  A document shares a window of
-words with a question if any of their templates agree there.
+two templates: one without names, which finds copies in other capitals, and
+one with all capitalised words as names.  A document shares a window of words
+with a question if either template agrees there.
 The placeholders' values are then compared: each value of the question must
 stand for one value of the document throughout, and the other way round.
 Everything runs as DataFrame expressions.
@@ -20,87 +20,109 @@ from pitchside.operators.joins import broadcast_if_small
 from pitchside.sources.tables import read_table
 
 WINDOW_WORDS = 8
-# Share of a question's windows that a document must hold.
+# Shorter questions are looked for as a whole and in their exact wording; of fewer words than this, not at all,
+# since such phrases stand in ordinary prose.
+LEAST_ITEM_WORDS = 4
+# Share of a question's windows that a document must hold,
 LEAST_SHARE = 0.5
+# or the number that is enough whatever the question's length: those in 30 words copied in one piece.
+ENOUGH_WINDOWS = 23
 
 # Units that count as such when they follow a number.
 UNITS = (
     "mm|cm|m|km|inches|inch|feet|foot|yards|miles|mile|mg|g|kg|grams|tons|pounds|ounces|ml|l|liters|litres|gallons|"
     "seconds|minutes|hours|hour|days|day|weeks|months|years|year|percent|dollars|dollar|cents|euros|euro|kmh|mph|"
     "meters|metres|kilometers|kilograms|degrees"
-)
-NUMBER, UNIT, NAME = "0", "0u", "0n"  # no word of a text can be one of these: numbers become 0, and 0 never has letters
-
-# Capitalised words: those within a sentence, and all of them.
-INNER_NAME, ANY_NAME = r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{L}+", r"(?<!\p{L})\p{Lu}\p{L}+"
+).split("|")
+# No word of a text can be one of the others: numbers become 0, and 0 never has letters.
+NUMBER, UNIT, NAME = "0", "0u", "0n"
 
 
 def plain_words(text: Column) -> Column:
     """Words in lower case; a number with separators is one word, and a number glued to letters is apart from them."""
-    return _words(_spaced(text))
-
-
-def template_words(text: Column, names: str = ANY_NAME) -> Column:
-    """The same words with numbers, units after a number and what ``names`` matches as placeholders."""
-    spaced = _spaced(text)
-    named = F.regexp_replace(spaced, names, NAME) if names else spaced
-    numbered = F.regexp_replace(named, r"\p{N}+(?![\p{N}n])", NUMBER)
-    measured = F.regexp_replace(numbered, rf"(?<=0 )(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
-    return _words(measured)
+    joined = F.regexp_replace(text, r"(?<=\p{N})[.,](?=\p{N})", "")
+    return _split(F.lower(F.regexp_replace(joined, r"\p{N}+", " $0 ")))
 
 
-def templates(text: Column) -> Column:
-    """All templates of a text; they have the same number of words."""
-    return F.array(*[template_words(text, names) for names in ("", INNER_NAME, ANY_NAME)])
+def numbered_words(text: Column) -> Column:
+    """The same words as they are capitalised, with every number as its placeholder."""
+    return _split(F.regexp_replace(text, r"\p{N}+(?:[.,]\p{N}+)*", f" {NUMBER} "))
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
 
 
-def _spaced(text: Column) -> Column:
-    even = F.regexp_replace(text, r"[\s\p{Z}]+", " ")
-    joined = F.regexp_replace(even, r"(?<=\p{N})[.,](?=\p{N})", "")
-    return F.regexp_replace(joined, r"(?<=\p{N})(?=\p{L})|(?<=\p{L})(?=\p{N})", " ")
-
+def word_codes(words: str) -> Column:
+    """For each of the ``numbered_words`` in a column, a hash of it in lower case (or of its unit) and whether it may be a name."""
+    def code(word: Column, at: Column) -> Column:
+        measures = (F.get(words, at - 1) == NUMBER) & word.isin(UNITS)
+        first = F.ascii(word)
+        # Only letters beyond ASCII need the slower test.
+        capital = F.when(first < 128, first.between(65, 90)).otherwise(F.substring(word, 1, 1) != F.lower(F.substring(word, 1, 1)))
+        return F.struct(
+            F.xxhash64(F.when(measures, UNIT).otherwise(F.lower(word))).alias("word"),
+            (capital & (F.length(word) > 1)).alias("name"),
+        )
 
-def _windows(words: Column, size: int) -> Column:
-    """A hash for each run of ``size`` words, in order; none for a shorter text."""
-    def runs(hashes: Column) -> Column:
-        starts = F.when(F.size(hashes) >= size, F.sequence(F.lit(1), F.size(hashes) - size + 1))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, size)))
+    return F.transform(words, code)
 
-    # The one-element array binds the hashes to a variable; they would be computed anew for each run otherwise.
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.transform(F.array(hashes), runs)[0]
 
+def _windows(texts: DataFrame, window_words: int) -> DataFrame:
+    """Adds ``at``, ``size`` and ``window``: hashes of the words from each place on, in both templates and in all short sizes.
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, least_share: float = LEAST_SHARE) -> DataFrame:
-    """One row per document and benchmark item that it holds at least ``least_share`` of.
+    Needs a column ``codes``.  Windows that reach beyond the end are included;
+    they equal no window that doesn't.
+    """
+    def window(size: int, named: bool) -> Column:
+        codes = [F.get("codes", F.col("at") + k) for k in range(size)]
+        words = [F.when(c["name"], F.xxhash64(F.lit(NAME))).otherwise(c["word"]) if named else c["word"] for c in codes]
+        return F.struct(F.lit(size).alias("size"), F.xxhash64(F.lit(size), *words).alias("window"))
+
+    # Places are exploded rather than words: the hashes then run in generated code over the text's one array.
+    placed = texts.select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("codes") - 1, F.lit(0)))).alias("at"))
+    short = [window(size, False) for size in range(LEAST_ITEM_WORDS, window_words)]
+    return placed.select("*", F.inline(F.array(window(window_words, False), window(window_words, True), *short)))
+
+
+def find_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    least_share: float = LEAST_SHARE,
+    enough_windows: int = ENOUGH_WINDOWS,
+) -> DataFrame:
+    """One row per document and benchmark item that it holds at least ``least_share`` or ``enough_windows`` windows of.
 
     ``item_windows`` counts the item's windows and ``n_windows`` those found.
     ``changed`` counts the names, numbers and units that differ.  ``text_key``
-    is a hash of the document's text.  Items under ``window_words`` words have
-    no window and are never found; null and empty texts hold nothing, and
-    repeated rows are reported once.
+    is a checksum of the document's text.  An item under ``window_words``
+    words is one window, found only with nothing changed; items under
+    ``LEAST_ITEM_WORDS`` words are never found.  Null and empty texts hold
+    nothing, repeated rows are reported once, and an empty table on either
+    side gives no rows.
     """
+    n_words = F.size("item_codes")
     items = stored(
-        benchmark.select(
-            "item_id", plain_words("text").alias("item_plain"), template_words("text").alias("item_template"),
-            templates("text").alias("item_templates"),
-        )
-        .filter(F.size("item_template") >= window_words)
+        benchmark.select("item_id", plain_words("text").alias("item_plain"), numbered_words("text").alias("_words"))
+        .select("item_id", "item_plain", word_codes("_words").alias("item_codes"))
+        .filter(n_words >= LEAST_ITEM_WORDS)
         .dropDuplicates(["item_id"]),
         "benchmark",
     )
-    item_windows = items.select("item_id", F.explode("item_templates").alias("words")).select(
-        "item_id", F.posexplode(_windows(F.col("words"), window_words)).alias("item_at", "window")
-    ).distinct()
+    whole = F.col("at") + F.col("size") <= F.size("codes")
+    item_windows = (
+        _windows(items.select("item_id", F.col("item_codes").alias("codes")), window_words)
+        .filter(whole & (F.col("size") == F.least(F.size("codes"), F.lit(window_words))))
+        .select("item_id", F.col("at").alias("item_at"), "window")
+        .distinct()
+    )
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    windows = texts.select("doc_id", "text_key", F.explode(templates("text")).alias("words")).select(
-        "doc_id", "text_key", F.posexplode(_windows(F.col("words"), window_words)).alias("at", "window")
+    texts = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("text_key"), "text")
+    coded = texts.select("doc_id", "text_key", numbered_words("text").alias("_words")).select(
+        "doc_id", "text_key", word_codes("_words").alias("codes")
     )
+    windows = _windows(coded, window_words).select("doc_id", "text_key", "at", "window")
     found = windows.join(broadcast_if_small(item_windows), "window")
     # A copy of an item lies on one shift: the distance between a word's place in the document and in the item.
     aligned = stored(
@@ -117,16 +139,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     pairs = F.size(F.array_distinct("slots"))
     consistent = compared.filter((pairs == values("item")) & (pairs == values("doc")))
     changed = F.size(F.filter(F.array_distinct("slots"), lambda s: s["item"] != s["doc"]))
-    total = F.size("item_template") - window_words + 1
     return (
-        consistent.select("doc_id", "text_key", "item_id", "places", changed.alias("changed"), total.alias("item_windows"))
+        consistent.select(
+            "doc_id", "text_key", "item_id", "places", changed.alias("changed"),
+            F.greatest(n_words - window_words + 1, F.lit(1)).alias("item_windows"), (n_words < window_words).alias("short"),
+        )
+        .filter(~F.col("short") | (F.col("changed") == 0))
         .groupBy("doc_id", "text_key", "item_id")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_windows"),
             F.max("item_windows").alias("item_windows"),
             F.min("changed").alias("changed"),
         )
-        .filter(F.col("n_windows") >= least_share * F.col("item_windows"))
+        .filter(F.col("n_windows") >= F.least(least_share * F.col("item_windows"), F.lit(enough_windows)))
         .select("doc_id", "item_id", "n_windows", "item_windows", "changed", "text_key")
     )
 
@@ -134,7 +159,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
 def _slots(window_words: int) -> Column:
     """Values that stand at the same placeholder in the item and in the document, over the windows found."""
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + (window_words - 1)))))
-    at_placeholder = F.filter(covered, lambda i: F.get("item_template", i).isin(NUMBER, UNIT, NAME))
+    code = lambda i: F.get("item_codes", i)
+    at_placeholder = F.filter(
+        covered, lambda i: code(i)["name"] | code(i)["word"].isin(F.xxhash64(F.lit(NUMBER)), F.xxhash64(F.lit(UNIT)))
+    )
     return F.transform(
         at_placeholder,
         lambda i: F.struct(F.get("item_plain", i).alias("item"), F.get("doc_plain", i + F.col("shift")).alias("doc")),
@@ -144,7 +172,7 @@ def _slots(window_words: int) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; all columns stay."""
     leaked = find_leaks(docs, benchmark).select(F.col("text_key").alias("_key")).distinct()
-    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["_key"], "left_anti")
+    return docs.join(leaked, F.md5(docs["text"].cast("binary")) == leaked["_key"], "left_anti")
 
 
 def run_decontamination(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from pitchside.llm import (
     decontamination,
@@ -143,6 +144,48 @@ def test_leaks_with_other_capitals_and_line_breaks(spark):
     assert all(r.n_windows == r.item_windows for r in found.values())
 
 
+def test_leaks_of_parts_and_short_questions(spark):
+    long_item, short_item = words(250, 40), "Why do cats purr at night"
+    part = " ".join(long_item.split()[70:170])
+    docs = spark.createDataFrame(
+        [
+            (1, words(60, 41) + " " + part + " " + words(60, 42)), (2, "They ask: why do cats\npurr at night?"), (3, "Why do dogs purr at night?"),
+            (4, " ".join(long_item.split()[70:85])), (5, "Yes"), (6, None), (7, words(40_000, 43) + " " + long_item), (8, "why do cats purr at"),
+        ],
+        "doc_id long, text string",
+    ).withColumns({"codes": F.lit(1), "at": F.lit(2), "window": F.lit("clash")})
+    benchmark = spark.createDataFrame([(1, long_item), (2, short_item), (3, "Yes"), (4, ""), (1, long_item)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.n_windows for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1): 93, (2, 2): 1, (7, 1): 243}
+    assert decontamination.find_leaks(docs.limit(0), benchmark).count() == decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+    assert decontamination.drop_contaminated(docs, benchmark).columns == docs.columns
+
+
+def test_leaks_equal_a_search_window_by_window(spark):
+    """Against plain loops over lower-case texts without numbers, where a template is the text itself."""
+    rng = random.Random(5)
+    vocabulary = words(60, 44).split()
+    items = [" ".join(rng.choices(vocabulary, k=rng.randint(4, 40))) for _ in range(20)]
+    texts = []
+    for _ in range(150):
+        copied = rng.choice(items).split()
+        start = rng.randrange(len(copied))
+        texts.append(" ".join([*rng.choices(vocabulary, k=rng.randint(0, 30)), *copied[start:start + rng.randint(1, 40)], *rng.choices(vocabulary, k=5)]))
+    want = set()
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            w, size = item.split(), min(8, len(item.split()))
+            windows = [" ".join(w[a:a + size]) for a in range(len(w) - size + 1)]
+            held = sum(f" {x} " in f" {text} " for x in windows)
+            if held >= min(0.5 * len(windows), 23):
+                want.add((t, i, held))
+    found = decontamination.find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id, r.n_windows) for r in found.collect()} == want and len(want) > 20
+
+
 def test_license_phrases_and_notices(spark):
     docs = spark.createDataFrame(
         [
