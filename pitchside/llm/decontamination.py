@@ -132,7 +132,7 @@ def find_leaks(
         "alignments",
     )
 
-    held = texts.join(aligned.select("text_key").distinct(), "text_key", "left_semi")
+    held = texts.join(broadcast_if_small(aligned.select("text_key").distinct()), "text_key", "left_semi")
     one_each = held.groupBy("text_key").agg(F.first("text").alias("text")).select("text_key", plain_words("text").alias("doc_plain"))
     compared = aligned.join(one_each, "text_key").join(items, "item_id").withColumn("slots", _slots(window_words))
     values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda s: s[side])))
@@ -171,8 +171,8 @@ def _slots(window_words: int) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; all columns stay."""
-    leaked = find_leaks(docs, benchmark).select(F.col("text_key").alias("_key")).distinct()
-    return docs.join(leaked, F.md5(docs["text"].cast("binary")) == leaked["_key"], "left_anti")
+    leaked = stored(find_leaks(docs, benchmark).select(F.col("text_key").alias("_key")).distinct(), "leaked_texts")
+    return docs.join(broadcast_if_small(leaked), F.md5(docs["text"].cast("binary")) == leaked["_key"], "left_anti")
 
 
 def run_decontamination(spark: SparkSession, tables: str) -> DataFrame:
