@@ -30,7 +30,10 @@ TEMPLATES = [
     (
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software "
-        "[and associated documentation files] [the software] to deal in the software without restriction",
+        "and associated documentation files the software to deal in the software without restriction including without "
+        "limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+        "and to permit persons to whom the software is furnished to do so subject to the following conditions the above "
+        "copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     ),
     ("gpl-3.0", "licensed under the gnu general public license version 3 [0]"),
     (
@@ -43,6 +46,24 @@ TEMPLATES = [
         "under the terms of the gnu general public license as published by the free software foundation "
         "either version 3 [of the license] or [at your option] any later version",
     ),
+    (
+        "lgpl-2.1-or-later",
+        "under the terms of the gnu lesser general public license as published by the free software foundation "
+        "either version 2 1 [of the license] or [at your option] any later version",
+    ),
+    (
+        "lgpl-3.0-or-later",
+        "under the terms of the gnu lesser general public license as published by the free software foundation "
+        "either version 3 [of the license] or [at your option] any later version",
+    ),
+    (
+        "agpl-3.0-or-later",
+        "under the terms of the gnu affero general public license as published by the free software foundation "
+        "either version 3 [of the license] or [at your option] any later version",
+    ),
+    ("cc-by-4.0", "licensed under [a] [the] creative commons attribution 4 0 [international] [public] license"),
+    ("cc-by-sa-4.0", "licensed under [a] [the] creative commons attribution sharealike 4 0 [international] [public] license"),
+    ("cc-by-nc-4.0", "licensed under [a] [the] creative commons attribution noncommercial 4 0 [international] [public] license"),
     ("cc-by-4.0", "licensed under [a] [the] [creative commons] cc by 4 0"),
     ("cc-by-sa-4.0", "licensed under [a] [the] [creative commons] cc by sa 4 0"),
     ("cc-by-nc-4.0", "licensed under [a] [the] [creative commons] cc by nc 4 0"),
@@ -52,6 +73,14 @@ TEMPLATES = [
         "provided that the following conditions are met {90} neither the name of {12} may be used to endorse or "
         "promote products derived from this software without specific prior written permission",
     ),
+    (
+        "bsd-2-clause",
+        "redistribution and use in source and binary forms with or without modification are permitted "
+        "provided that the following conditions are met [1] redistributions of source code must retain the above "
+        "copyright notice this list of conditions and the following disclaimer [2] redistributions in binary form must "
+        "reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation "
+        "and or other materials provided with the distribution this software is provided by",
+    ),
     (
         "isc",
         "permission to use copy modify and or distribute this software for any purpose with or without fee "
