@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 import unicodedata
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,10 @@ from pitchside.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+# Starts at the first of several digits only, so that long numbers are read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NO_DIGIT = re.compile(r"[^0-9]")
@@ -58,9 +61,9 @@ _NEXT = rf"(?:(?:{_DOT}|\.|[\s,-]+){_NUMBER})"
 DISGUISE = re.compile(
     rf"""
     (?P<digits>{_PLUS}{_NUMBER}{_NEXT}*|\b{_NUMBER}{_NEXT}+)
-    | \s*[\[({{<]\s*(?P<boxed>at|dot)\s*[\])}}>]\s*
-    | (?P<at>\s+at\s+)(?=(?:[a-z0-9-]+\s+dot\s+)+(?:{HOST_ENDS})\b|(?!(?:{NO_HOST})\s)(?:[a-z0-9-]+\s+dot\s+)+[a-z]{{2,}}\b)
-    | (?P<dot>\s+dot\s+)(?=[a-z0-9])
+    | (?<!\s)\s*+[\[({{<]\s*(?P<boxed>at|dot)\s*[\])}}>]\s*
+    | (?P<at>(?<!\s)\s++at\s+)(?=(?:[a-z0-9-]+\s+dot\s+)+(?:{HOST_ENDS})\b|(?!(?:{NO_HOST})\s)(?:[a-z0-9-]+\s+dot\s+)+[a-z]{{2,}}\b)
+    | (?P<dot>(?<!\s)\s++dot\s+)(?=[a-z0-9])
     """,
     re.IGNORECASE | re.VERBOSE,
 )
@@ -77,8 +80,7 @@ def passes_luhn(digits: str) -> bool:
 def detect(text: str) -> list[Span]:
     """Identifiers that stand in the text as they are; leftmost matches that fail their check are dropped."""
     spans: list[Span] = []
-    if "@" in text:
-        spans += [(m.start(), m.end(), 0) for m in EMAIL.finditer(text)]
+    spans += emails(text)
     spans += [(m.start(), m.end(), 1) for m in IP.finditer(text) if all(_in_byte(p) for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14:
@@ -90,6 +92,20 @@ def detect(text: str) -> list[Span]:
     return spans
 
 
+def emails(text: str) -> list[Span]:
+    """Email addresses, searched outwards from each @ and never back into the address before."""
+    spans: list[Span] = []
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(MAILBOX))
+        host = HOST.match(text, at + 1) if start < at else None
+        if host:
+            spans.append((start, host.end(), 0))
+        free = host.end() if host else at + 1
+        at = text.find("@", free)
+    return spans
+
+
 def _in_byte(digits: str) -> bool:
     digits = digits.lstrip("0")
     return len(digits) < 3 or len(digits) == 3 and digits <= "255"

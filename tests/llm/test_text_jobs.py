@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+import time
 import zlib
 from collections import Counter
 
@@ -201,6 +203,19 @@ def test_license_phrases_and_notices(spark):
     assert found[4].labels == "mit"
 
 
+def test_notices_need_their_whole_wording(spark):
+    labels, texts = zip(*[(label, re.sub(r"[\[\]]", "", t)) for label, t in license_scan.TEMPLATES if "{" not in t])
+    cut = [t.rsplit(" ", 1)[0] for t in texts if len(t) > 150]
+    by = "Licensed under a Creative Commons Attribution 4.0 International License"
+    docs = spark.createDataFrame(list(enumerate([*texts, by, *cut, "x " * 200_000 + by])), "doc_id long, text string")
+    rows = sorted(license_scan.scan_licenses(docs).collect())
+    for row, label in zip(rows, labels):
+        assert label in row.labels.split(",")
+    assert rows[len(texts)].labels == rows[-1].labels == "cc-by-4.0"
+    assert all(row.score < 1 for row in rows[len(texts) + 1:-1])
+    assert license_scan.scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_template_gaps_take_any_words_up_to_their_width():
     notice = license_scan.TokenAutomaton("by {2} for [all] use")
     accepts = lambda text: notice.accepts_at(text.encode().split(), 0)
@@ -366,3 +381,22 @@ def test_rare_shingles_bring_all_similar_sets_together(spark):
     similar = {(a, b) for a, b in apart if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
     assert similar and similar <= found <= apart
     assert len(found) < len(apart)
+
+
+def test_plain_identifiers_equal_their_patterns():
+    """Made-up strings of the characters that matter, against the patterns that define addresses."""
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(8)
+    for _ in range(20_000):
+        text = "".join(rng.choices("ab_-.@ é", k=rng.randint(0, 25)))
+        assert [s[:2] for s in personal_data.emails(text)] == [m.span() for m in email.finditer(text)]
+        text = "".join(rng.choices("12... x", k=rng.randint(0, 25)))
+        assert [m.span() for m in personal_data.IP.finditer(text)] == [m.span() for m in ip.finditer(text)]
+
+
+@pytest.mark.parametrize("text", ["7" * 1_000_000, "a" * 1_000_000 + " b@c", " " * 1_000_000 + "x dot y", "1." * 500_000, "a@" * 500_000])
+def test_personal_data_in_long_runs_takes_linear_time(text):
+    began = time.process_time()
+    personal_data.find_personal_data(text)
+    assert time.process_time() - began < 10
