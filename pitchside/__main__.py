@@ -22,9 +22,11 @@ def jobs() -> dict:
     from pitchside.plans import (
         benchmarks,
         corrections,
+        drift,
         features,
         forecasts,
         form,
+        hauls,
         marts,
         model,
         next_opponent,
@@ -33,6 +35,9 @@ def jobs() -> dict:
         profiling,
         quality,
         reconstruction,
+        season_start,
+        similar_opponents,
+        squads,
         staging,
         summary,
     )
@@ -42,7 +47,7 @@ def jobs() -> dict:
 
     modules = [
         staging, form, benchmarks, summary, features, marts, quality, opponents, next_opponent, players, profiling, model, forecasts,
-        reconstruction, corrections, feed, csv_folder, resume, ingest, team_totals, live_form, revision_stream,
+        similar_opponents, season_start, squads, hauls, drift, reconstruction, corrections, feed, csv_folder, resume, ingest, team_totals, live_form, revision_stream,
     ]
     found = {}
     for module in modules:
