@@ -56,6 +56,12 @@ def test_median_fill_leaves_all_null_column(spark):
     assert [r[0] for r in model.impute_medians(df, ["x"]).collect()] == [None, None]
 
 
+@pytest.mark.parametrize("approximate", [False, True])
+def test_median_fill_of_complete_rows_changes_nothing(spark, approximate):
+    df = spark.createDataFrame([(1.0,), (3.0,)], "x double")
+    assert sorted(r[0] for r in model.impute_medians(df, ["x"], approximate=approximate).collect()) == [1.0, 3.0]
+
+
 def test_approx_median_impute_within_rank_tolerance(spark, tiny):
     rows = model.training_rows(spark, tiny)
     approx = model.column_medians(rows, MODEL_FEATURES, approximate=True)
