@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside.plans import model
-from pitchside.schema import MODEL_FEATURES
+from pitchside.schema import LABEL, MODEL_FEATURES, MODEL_IDS
 from pitchside.sqltext import sql_text
 from tests.conftest import assert_frames_match, run_sql, spark_pdf
 
@@ -62,6 +62,15 @@ def test_median_fill_of_complete_rows_changes_nothing(spark, approximate):
     assert sorted(r[0] for r in model.impute_medians(df, ["x"], approximate=approximate).collect()) == [1.0, 3.0]
 
 
+def test_approx_median_job_keeps_every_row(spark, small):
+    columns = [*MODEL_IDS, LABEL, "avg_points_5gw", "consistency_score", "player_value"]
+    rows = model.training_rows(spark, small).select(*columns)
+    filled = model.run_approx_median_impute(spark, small)
+    assert filled.columns == columns
+    # These rows have no gaps.
+    assert filled.count() == rows.count() and filled.exceptAll(rows).isEmpty()
+
+
 def test_approx_median_impute_within_rank_tolerance(spark, tiny):
     rows = model.training_rows(spark, tiny)
     approx = model.column_medians(rows, MODEL_FEATURES, approximate=True)
