@@ -3,6 +3,7 @@
 
 import pytest
 
+from pitchside.operators.dedup import keep_first
 from pitchside.plans import benchmarks, features, form, opponents, quality, staging, summary
 from pitchside.sources.tables import read_raw
 
@@ -64,3 +65,16 @@ def test_cohort_ranks_do_not_window_over_appearances(spark, tiny):
     # The only windows over cohorts run on the (cohort, value) histograms, after an aggregate.
     plan = plan_of(benchmarks.run_position_benchmarks(spark, tiny))
     assert "percent_rank" not in plan
+
+
+def test_deliveries_are_told_apart_once_for_all_features(spark, tiny):
+    plan = plan_of(features.run_feature_table(spark, tiny))
+    assert "source_file" not in plan
+    assert "transfers_in" not in plan
+
+
+def test_first_rows_are_chosen_without_shuffling_a_column_twice(spark):
+    rows = spark.createDataFrame([(1, "b", 5.0), (1, "a", 7.0), (1, None, 1.0), (None, "c", 2.0)], "k long, o string, v double")
+    first = keep_first(rows, ["k"], ["o"])
+    assert sorted(map(tuple, first.collect()), key=str) == [(1, "a", 7.0), (None, "c", 2.0)]
+    assert "min_by" not in plan_of(first)
