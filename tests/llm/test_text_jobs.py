@@ -244,6 +244,19 @@ def test_isolation_forest_rejects_outliers():
     assert rejected[~good].mean() > 0.9 and rejected[good].mean() < 0.02
 
 
+def test_every_labelled_document_fits_the_quality_model(spark):
+    # Made-up texts: each good one has its own share of capitals, the bad ones are full of signs.
+    texts = [" ".join([*["Word"] * (k % 7), *words(60, k).split()]) for k in range(300)] + ["#$ " + "a%b& c|d " * 3 + words(30, k) for k in range(12)]
+    copies = spark.range(40).withColumnRenamed("id", "copy")
+    docs = spark.createDataFrame([(k, t, int(k < 300)) for k, t in enumerate(texts)], "id long, text string, quality int")
+    docs = docs.crossJoin(copies).selectExpr("id * 40 + copy AS doc_id", "text", "quality")
+    model = quality_rules.fit_quality_model(docs, docs)
+    stats = np.array([quality_rules.text_counts(t.encode())[1] for t in texts])
+    whole = quality_rules.IsolationForest.fit(np.repeat(stats, 40, axis=0))
+    assert np.array_equal(model.forest.cut, whole.cut) and np.array_equal(model.forest.length, whole.length)
+    assert model.threshold == quality_rules.calibrate(whole.anomaly(stats), np.arange(312) < 300)
+
+
 def test_archive_gives_back_every_page(spark, tmp_path):
     page = "<p>" + "same " * 40 + "ü</p>"
     rows = [(3, "u3", page), (1, "u1\r\nX: y", page), (2, None, page), (4, "u4", "tiny"), (5, "u5", "tiny"), (6, "u6", None), (None, "n", page)]
