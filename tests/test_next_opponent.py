@@ -83,3 +83,9 @@ def test_availability_hand_worked(spark):
         (None, None, None, 1.0, 0), (None, None, 3.0, 0.5, 1), (2, 20, 7.0, pytest.approx(1 / 3), 2),
         (None, -5, 7.0, 0.25, 0), (-1, 0, 7.0, 0.4, 0),
     ]
+
+
+def test_opponents_are_looked_up_without_repeating_the_histories(spark, tiny, capsys):
+    next_opponent.next_opponent_strength(one_delivery_each(read_raw(spark, tiny))).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Window" not in plan
