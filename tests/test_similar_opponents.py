@@ -48,3 +48,11 @@ def test_later_matches_change_nothing(spark, tiny):
     # A row of gameweek 18 may have its next match in gameweek 19 or later, and sees neither.
     until = lambda df: sorted(map(str, similar_opponents.points_against_similar_opponents(df).filter("gameweek < 19").collect()))
     assert until(raw) == until(changed)
+
+
+def test_opponents_are_named_once(spark, tiny, monkeypatch):
+    calls = []
+    named = next_opponent.team_id_map
+    monkeypatch.setattr(next_opponent, "team_id_map", lambda raw: calls.append(raw) or named(raw))
+    similar_opponents.points_against_similar_opponents(one_delivery_each(read_raw(spark, tiny)).filter("season = '2021-22'")).explain()
+    assert len(calls) == 1 and not hasattr(similar_opponents, "team_id_map")
