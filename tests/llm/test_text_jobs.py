@@ -88,6 +88,17 @@ def test_a_passage_in_many_texts_never_meets_in_one_block(spark, monkeypatch):
     assert len(found) == 300 and all(passage.encode() not in r.kept and 230 <= r.n_removed <= 232 + 6 for r in found)
 
 
+def test_texts_are_fetched_once_for_crowded_and_other_passages(spark, monkeypatch):
+    fetched, fetch = [], repeated_text._asked_of
+    monkeypatch.setattr(repeated_text, "CROWDED", 20)
+    monkeypatch.setattr(repeated_text, "_asked_of", lambda *given: fetched.append(1) or fetch(*given))
+    common, rare = words(60, 20)[:230], words(60, 21)[:230]
+    texts = [f"{words(40, 100 + i)}|{rare if i < 2 else common}|{words(40, 900 + i)}" for i in range(60)]
+    found = repeated_text.remove_repeated_text(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(fetched) == 1
+    assert all((rare if r.doc_id < 2 else common).encode() not in r.kept and r.n_removed >= 230 for r in found)
+
+
 def test_near_duplicates_against_all_pairs(docs):
     rows = docs.select("doc_id", "text").collect()
     sets = []
