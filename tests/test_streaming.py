@@ -75,6 +75,11 @@ def test_revision_stream_equals_batch_merge(spark, request, tmp_path, dataset):
     assert_frames_match(out.toPandas(), run_sql(tables, sql_text("streaming_revision_upsert")))
 
 
+def test_rows_under_the_revision_stream_are_stored_without_moving_them(spark, tiny, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", lambda *given: pytest.fail("rows are shuffled"))
+    assert revisions.run_streaming_revision_upsert(spark, tiny).count() > 0
+
+
 def test_ingest_leaves_out_a_copy_in_a_later_file(spark, tiny, tmp_path):
     source, folder = str(tmp_path / "published"), str(tmp_path / "job")
     table = pq.read_table(os.path.join(tiny, "player_gameweeks.parquet"))
