@@ -6,6 +6,9 @@ import os
 import pytest
 
 from pitchside.operators import joins
+from pitchside.plans import features, form
+from pitchside.plans.staging import appearances, stage_gameweeks
+from pitchside.sources.tables import read_raw
 from pitchside.sqltext import sql_text
 from pitchside.streaming import live_form
 from tests.conftest import assert_frames_match, run_sql
@@ -29,3 +32,16 @@ def test_live_form_is_dealt_out_by_rows(spark, tiny, tmp_path, small_tasks, no_b
     out = live_form.stream_player_form(spark, os.path.join(tiny, "player_gameweeks.parquet"), str(tmp_path / "job"))
     assert out.rdd.getNumPartitions() == math.ceil(out.count() / ROWS)
     assert_frames_match(out.toPandas(), run_sql(tiny, sql_text("live_player_form")))
+
+
+def test_gameweek_features_are_dealt_out_by_rows(spark, tiny, monkeypatch, no_broadcast):
+    raw = read_raw(spark, tiny)
+    table = lambda: features.feature_table_by_gameweek(stage_gameweeks(features.one_delivery_each(raw)))
+    whole = table().toPandas()
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", ROWS)
+    apps = appearances(stage_gameweeks(features.one_delivery_each(raw)))
+    assert features.one_delivery_each(raw).rdd.getNumPartitions() == math.ceil(raw.count() / ROWS)
+    assert form.with_form(apps).rdd.getNumPartitions() == math.ceil(apps.count() / ROWS)
+    dealt = table()
+    assert dealt.rdd.getNumPartitions() == math.ceil(apps.count() / ROWS)
+    assert_frames_match(dealt.toPandas(), whole)
