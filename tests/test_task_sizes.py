@@ -4,9 +4,10 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchside.operators import joins
-from pitchside.plans import features, form
+from pitchside.plans import features, form, profiling
 from pitchside.plans.staging import appearances, stage_gameweeks
 from pitchside.sources.tables import read_raw
 from pitchside.sqltext import sql_text
@@ -45,3 +46,14 @@ def test_gameweek_features_are_dealt_out_by_rows(spark, tiny, monkeypatch, no_br
     dealt = table()
     assert dealt.rdd.getNumPartitions() == math.ceil(apps.count() / ROWS)
     assert_frames_match(dealt.toPandas(), whole)
+
+
+def test_sampled_rows_carry_only_what_correlations_need(spark, tiny, monkeypatch):
+    seen = []
+    monkeypatch.setattr(profiling, "target_correlations", lambda sample: seen.extend(sample.columns) or sample)
+    feat = features.feature_table_by_appearance(stage_gameweeks(read_raw(spark, tiny)))
+    sample = profiling.sampled_target_correlations(feat, cap=20)
+    assert "player_name" not in seen
+    rows = feat.filter(F.col("avg_points_5gw").isNotNull())
+    first = rows.orderBy(F.xxhash64(F.lit(42), *[F.col(c) for c in feat.columns])).limit(20)
+    assert_frames_match(sample.drop("_place").toPandas(), first.select(*sample.drop("_place").columns).toPandas())
